@@ -30,6 +30,7 @@ from pyspark.ml.regression import (
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..functions.algorithms import CLASSIFIERS, CLUSTERERS, DEFAULT_ALGORITHMS, REGRESSORS
 from ..functions.values import find_column, kind_of
 from .features import FEATURES, feature_spec, featurizer, helper_columns
 from .fourier import RandomFourierFeatures
@@ -37,34 +38,9 @@ from .least_squares import LinearModel, fit_least_squares
 
 SEED = 42
 
-# Algorithm names accepted by each model step, as a playbook writes them.
-CLASSIFIERS = [
-    "logistic regression",
-    "decision tree classifier",
-    "random forest classifier",
-    "gradient-boosted tree classifier",
-    "multilayer perceptron classifier",
-    "linear support vector machine",
-    "support vector machine",
-]
-REGRESSORS = [
-    "linear regression",
-    "generalized linear regression",
-    "decision tree regression",
-    "random forest regression",
-    "gradient-boosted tree regression",
-]
-CLUSTERERS = ["k-means clustering"]
-
-DEFAULT_CLASSIFIER = "logistic regression"
-DEFAULT_REGRESSOR = "linear regression"
-DEFAULT_CLUSTERER = "k-means clustering"
-
-ALLOWED_ALGORITHMS = {
-    "classification": CLASSIFIERS,
-    "regression": REGRESSORS,
-    "clustering": CLUSTERERS,
-}
+DEFAULT_CLASSIFIER = DEFAULT_ALGORITHMS["classification"]
+DEFAULT_REGRESSOR = DEFAULT_ALGORITHMS["regression"]
+DEFAULT_CLUSTERER = DEFAULT_ALGORITHMS["clustering"]
 
 
 class UnknownAlgorithm(ValueError):
