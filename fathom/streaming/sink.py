@@ -68,10 +68,10 @@ def latest_per_key(rows: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def table_stream(spark: SparkSession, data_dir: str, name: str, files_per_batch: int = 1) -> DataFrame:
-    """Read ``<data_dir>/<name>.parquet`` (and later files of that name) as a stream."""
+    """Read ``<data_dir>/<name>.parquet`` and files arriving as ``<name>-*.parquet`` as a stream."""
     schema = spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet").schema
     return (spark.readStream.schema(schema)
-            .option("pathGlobFilter", f"{name}.parquet")
+            .option("pathGlobFilter", f"{name}{{,-*}}.parquet")
             .option("maxFilesPerTrigger", files_per_batch)
             .parquet(data_dir))
 
