@@ -107,15 +107,16 @@ def fit_least_squares(df: DataFrame, target: str, numeric_cols: list[str],
 
     # pass 2: numeric block and X'y, one row per group
     pairs = [(a, b) for a in range(p) for b in range(a, p)]
-    num_block = centred.groupBy(_G).agg(
-        *[F.sum(F.col(xs[a]) * F.col(xs[b])).alias(f"_s{a}_{b}") for a, b in pairs],
-        *[F.sum(F.col(x) * F.col("_y")).alias(f"_r{i}") for i, x in enumerate(xs)])
-    entries = [F.struct(F.lit(f"n{a}").alias("t1"), F.lit(f"n{b}").alias("t2"),
-                        F.col(f"_s{a}_{b}").alias("v")) for a, b in pairs]
-    entries += [F.struct(F.lit(f"n{i}").alias("t1"), F.lit("y").alias("t2"),
-                         F.col(f"_r{i}").alias("v")) for i in range(p)]
-    parts = []
-    if entries:
+    # one placeholder entry per group, so intercept-only groups still reach the solver
+    parts = [means.select(_G, F.lit("base").alias("t1"), F.lit("base").alias("t2"), F.lit(0.0).alias("v"))]
+    if p:
+        num_block = centred.groupBy(_G).agg(
+            *[F.sum(F.col(xs[a]) * F.col(xs[b])).alias(f"_s{a}_{b}") for a, b in pairs],
+            *[F.sum(F.col(x) * F.col("_y")).alias(f"_r{i}") for i, x in enumerate(xs)])
+        entries = [F.struct(F.lit(f"n{a}").alias("t1"), F.lit(f"n{b}").alias("t2"),
+                            F.col(f"_s{a}_{b}").alias("v")) for a, b in pairs]
+        entries += [F.struct(F.lit(f"n{i}").alias("t1"), F.lit("y").alias("t2"),
+                             F.col(f"_r{i}").alias("v")) for i in range(p)]
         parts.append(num_block.select(_G, F.explode(F.array(*entries)).alias("e"))
                      .select(_G, "e.t1", "e.t2", "e.v"))
 
@@ -212,6 +213,8 @@ def _solve_group(pdf: pd.DataFrame, p: int, rcond: float) -> pd.DataFrame:
     rhs = np.zeros(m)
     counts = np.zeros(m)
     for t1, t2, v in zip(pdf["t1"], pdf["t2"], pdf["v"]):
+        if t1 == "base":
+            continue
         v = 0.0 if v is None or np.isnan(v) else float(v)
         if t2 == "y":
             rhs[index[t1]] = v
