@@ -27,6 +27,7 @@ from itertools import combinations
 
 import numpy as np
 import pandas as pd
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -104,6 +105,8 @@ def fit_least_squares(df: DataFrame, target: str, numeric_cols: list[str],
     centred = base.join(means, on=_G) if group_col is not None else base.crossJoin(F.broadcast(means.drop(_G)))
     centred = centred.select(_G, (F.col("_y") - F.col("_my")).alias("_y"),
                              *[(F.col(x) - F.col(f"_m{x}")).alias(x) for x in xs], *ks)
+    # the centred rows feed four aggregation passes; keep them for the fit only
+    centred = centred.persist(StorageLevel.MEMORY_AND_DISK)
 
     # pass 2: numeric block and X'y, one row per group
     pairs = [(a, b) for a in range(p) for b in range(a, p)]
@@ -177,6 +180,13 @@ def fit_least_squares(df: DataFrame, target: str, numeric_cols: list[str],
     num = num.join(share, on=_G, how="left").select(
         _G, (b0 - F.coalesce(F.col("_shift"), F.lit(0.0))).alias("_b0"),
         *[F.coalesce(F.col(f"n{i}"), F.lit(0.0)).alias(f"_b{i + 1}") for i in range(p)])
+    # materialize the small model tables, then release the rows
+    num = num.cache()
+    level_coefs = level_coefs.cache()
+    num.count()
+    level_coefs.count()
+    centred.unpersist()
+    coefs.unpersist()
     return LinearModel(num, level_coefs, list(numeric_cols), list(cat_cols), group_col)
 
 

@@ -72,7 +72,7 @@ def _tree_based(algorithm: str) -> bool:
 def _classifier(algorithm: str, n_features: int, n_classes: int, params: dict):
     p = dict(params)
     if algorithm == "logistic regression":
-        return LogisticRegression(family="multinomial", maxIter=p.pop("maxIter", 100), **p)
+        return LogisticRegression(family="multinomial", maxIter=p.pop("maxIter", 50), **p)
     if algorithm == "decision tree classifier":
         return DecisionTreeClassifier(seed=SEED, maxDepth=p.pop("maxDepth", 8), **p)
     if algorithm == "random forest classifier":
@@ -83,9 +83,9 @@ def _classifier(algorithm: str, n_features: int, n_classes: int, params: dict):
     if algorithm == "multilayer perceptron classifier":
         hidden = p.pop("hidden", max(8, min(64, 2 * n_features)))
         return MultilayerPerceptronClassifier(layers=[n_features, hidden, n_classes], seed=SEED,
-                                              maxIter=p.pop("maxIter", 200), **p)
+                                              maxIter=p.pop("maxIter", 100), **p)
     if algorithm in ("linear support vector machine", "support vector machine"):
-        svm = LinearSVC(maxIter=p.pop("maxIter", 50), **p)
+        svm = LinearSVC(maxIter=p.pop("maxIter", 25), **p)
         return svm if n_classes <= 2 else OneVsRest(classifier=svm, parallelism=4)
     raise UnknownAlgorithm(algorithm)
 

@@ -54,8 +54,18 @@ def profile(df: DataFrame) -> DataFrame:
         F.col("n_distinct").cast("bigint"), "min_value", "max_value", "mean")
 
 
-def approx_profile(df: DataFrame, rsd: float = 0.01, accuracy: int = 2_000) -> DataFrame:
-    """A one-pass profile: exact counts, HyperLogLog++ distinct counts, approximate medians.
+def approx_distinct(col, lg_k: int = 14):
+    """HyperLogLog distinct-count estimate (DataSketches; about 0.8% error at lg_k 14).
+
+    The sketch is one binary aggregation buffer, so many columns can be
+    sketched in the same pass without the code-size cost of wide register
+    buffers.  Values are sketched by their text form.
+    """
+    return F.hll_sketch_estimate(F.hll_sketch_agg(col.cast("string"), lg_k))
+
+
+def approx_profile(df: DataFrame, lg_k: int = 14, accuracy: int = 2_000) -> DataFrame:
+    """A one-pass profile: exact counts, sketched distinct counts, approximate medians.
 
     Uses no distinct aggregation, so it needs no Expand and only a partial
     aggregation on each executor plus one tiny merge.
@@ -71,7 +81,7 @@ def approx_profile(df: DataFrame, rsd: float = 0.01, accuracy: int = 2_000) -> D
         aggs += [
             F.count(col).alias(f"n_values__{i}"),
             F.count_if(col.isNull()).alias(f"n_null__{i}"),
-            F.approx_count_distinct(col, rsd).alias(f"n_distinct_est__{i}"),
+            approx_distinct(col, lg_k).alias(f"n_distinct_est__{i}"),
             median.cast("double").alias(f"median_est__{i}"),
         ]
     wide = df.agg(*aggs)
