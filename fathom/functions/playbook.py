@@ -108,8 +108,8 @@ def _shrink_ok() -> str:
 
 def _reachable() -> str:
     """Following ``from`` links from the job reaches a root within n hops."""
-    parent = "try_element_at(transform(filter(jobs, c -> c.step = cur), c -> c.from), 1)"
-    walk = (f"aggregate(sequence(1, size(jobs)), j.from, "
+    parent = "try_element_at(transform(filter(js, c -> c.step = cur), c -> c.from), 1)"
+    walk = (f"aggregate(sequence(1, size(js)), j.from, "
             f"(cur, k) -> CASE WHEN cur = 0 THEN 0 ELSE coalesce({parent}, -1) END)")
     return f"({walk} = 0)"
 
@@ -121,24 +121,27 @@ def quarantine_reason() -> Column:
     bad_parameter, checked in that order.
     """
     fields_ok = "j.is_object AND j.id_ok AND j.step_ok AND j.from_ok AND j.next_ok AND j.title_ok"
-    steps = "transform(jobs, j -> j.step)"
-    children = "array_sort(transform(filter(jobs, c -> c.from = j.step), c -> c.step))"
-    graph_bad = (f"exists(jobs, j -> j.from <> 0 AND NOT array_contains({steps}, j.from))"
-                 f" OR exists(jobs, j -> array_sort(filter(j.next, x -> x <> 0)) <> {children})"
-                 f" OR exists(jobs, j -> NOT {_reachable()})")
+    steps = "transform(js, j -> j.step)"
+    children = "array_sort(transform(filter(js, c -> c.from = j.step), c -> c.step))"
+    graph_bad = (f"exists(js, j -> j.from <> 0 AND NOT array_contains({steps}, j.from))"
+                 f" OR exists(js, j -> array_sort(filter(j.next, x -> x <> 0)) <> {children})"
+                 f" OR exists(js, j -> NOT {_reachable()})")
     model_titles = _sql_list(MODEL_TITLES)
-    param_bad = (f"exists(jobs, j -> NOT {_shrink_ok()})"
-                 f" OR exists(jobs, j -> j.title IN ({model_titles}) AND coalesce(j.column_type, '') <> 'STRING')"
-                 f" OR exists(jobs, j -> NOT {_algorithm_ok()})")
-    return F.expr(f"""CASE
+    param_bad = (f"exists(js, j -> NOT {_shrink_ok()})"
+                 f" OR exists(js, j -> j.title IN ({model_titles}) AND coalesce(j.column_type, '') <> 'STRING')"
+                 f" OR exists(js, j -> NOT {_algorithm_ok()})")
+    rules = f"""CASE
         WHEN NOT is_object THEN 'bad_json'
-        WHEN NOT analysis_ok OR NOT database_ok OR NOT jobs_ok OR jobs IS NULL
-             OR exists(jobs, j -> NOT ({fields_ok})) THEN 'missing_field'
-        WHEN exists(jobs, j -> j.title NOT IN ({_sql_list(TITLES)})) THEN 'unknown_title'
-        WHEN size(array_distinct({steps})) < size(jobs) THEN 'duplicate_step'
+        WHEN NOT analysis_ok OR NOT database_ok OR NOT jobs_ok OR js IS NULL
+             OR exists(js, j -> NOT ({fields_ok})) THEN 'missing_field'
+        WHEN exists(js, j -> j.title NOT IN ({_sql_list(TITLES)})) THEN 'unknown_title'
+        WHEN size(array_distinct({steps})) < size(js) THEN 'duplicate_step'
         WHEN {graph_bad} THEN 'bad_graph'
         WHEN {param_bad} THEN 'bad_parameter'
-        END""")
+        END"""
+    # the jobs array is bound once to ``js``: references inside lambdas would
+    # otherwise re-evaluate the JSON parse for every element
+    return F.expr(f"element_at(transform(array(jobs), js -> {rules}), 1)")
 
 
 def output_path(database_id: Column, analysis_id: Column, title: Column, step: Column) -> Column:
@@ -156,11 +159,13 @@ def run_order() -> Column:
     pops a step, appends it to the order and pushes its children so the
     first listed child is visited next.
     """
-    roots = "reverse(transform(filter(jobs, j -> j.from = 0), j -> j.step))"
-    kids = ("reverse(filter(coalesce(try_element_at(transform(filter(jobs, c -> c.step = "
+    roots = "reverse(transform(filter(js, j -> j.from = 0), j -> j.step))"
+    kids = ("reverse(filter(coalesce(try_element_at(transform(filter(js, c -> c.step = "
             "element_at(s.stack, -1)), c -> c.next), 1), array()), x -> x <> 0))")
     step = (f"CASE WHEN size(s.stack) = 0 THEN s ELSE named_struct("
             f"'stack', concat(slice(s.stack, 1, size(s.stack) - 1), {kids}), "
             f"'order', concat(s.order, array(element_at(s.stack, -1)))) END")
     init = f"named_struct('stack', {roots}, 'order', cast(array() AS array<bigint>))"
-    return F.expr(f"aggregate(sequence(1, size(jobs)), {init}, (s, k) -> {step}).order")
+    walk = f"aggregate(sequence(1, size(js)), {init}, (s, k) -> {step}).order"
+    # bind the jobs array once (see quarantine_reason)
+    return F.expr(f"element_at(transform(array(jobs), js -> {walk}), 1)")

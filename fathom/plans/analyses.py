@@ -170,9 +170,10 @@ def clean_loaded(spark: SparkSession, data_dir: str, root: str | None = None) ->
     verdict = spark.read.parquet(write_step(verdict, root, "clean_verdicts"))
     accepted = verdict.filter(F.col("status") == "written").select("dataset", "output_path")
     cleaned = cleaning.clean_rows(raw).join(accepted, on="dataset")
-    location = write_step(cleaned.hint("rebalance", "output_path"), root, "cleaned", partition_by=["output_path"])
-    docs = (cleaned.groupBy("output_path").agg(F.count(F.lit(1)).alias("_rows"))
-            .withColumn("_loc", F.concat(F.lit(f"{location}/output_path="), F.col("output_path"))))
+    # one table clustered by output path; see plans.uploads.write_datasets
+    location = write_step(cleaned.sortWithinPartitions("output_path"), root, "cleaned")
+    docs = (spark.read.parquet(location).groupBy("output_path").agg(F.count(F.lit(1)).alias("_rows"))
+            .withColumn("_loc", F.lit(location)))
     append_lineage_frame(lineage_frame(docs, "output_path", "cleaned-data", None, "_loc", "_rows"), root)
     return verdict
 
