@@ -214,36 +214,37 @@ def _solve_group(pdf: pd.DataFrame, p: int, rcond: float) -> pd.DataFrame:
     """Solve one group's centred normal equations with a minimum-norm solution."""
     g = pdf["_grp"].iloc[0]
     n = float(pdf["_n"].iloc[0])
-    terms = [f"n{i}" for i in range(p)]
-    levels = sorted(set(pdf.loc[pdf["t1"].str.startswith("c") & (pdf["t1"] == pdf["t2"]), "t1"]))
-    terms += levels
+    pdf = pdf[pdf["t1"] != "base"]
+    t1 = pdf["t1"].to_numpy(dtype=object)
+    t2 = pdf["t2"].to_numpy(dtype=object)
+    v = np.nan_to_num(pdf["v"].to_numpy(dtype=float))
+    diag = (t1 == t2) & np.array([str(t).startswith("c") for t in t1], dtype=bool)
+    levels = sorted(set(t1[diag]))
+    terms = [f"n{i}" for i in range(p)] + levels
     index = {t: i for i, t in enumerate(terms)}
     m = len(terms)
     gram = np.zeros((m, m))
     rhs = np.zeros(m)
-    counts = np.zeros(m)
-    for t1, t2, v in zip(pdf["t1"], pdf["t2"], pdf["v"]):
-        if t1 == "base":
-            continue
-        v = 0.0 if v is None or np.isnan(v) else float(v)
-        if t2 == "y":
-            rhs[index[t1]] = v
-            continue
-        i, j = index[t1], index[t2]
-        gram[i, j] = v
-        gram[j, i] = v
-        if i == j and t1.startswith("c"):
-            counts[i] = v
+    is_rhs = t2 == "y"
+    if is_rhs.any():
+        rhs[[index[t] for t in t1[is_rhs]]] = v[is_rhs]
+    cells = ~is_rhs
+    if cells.any():
+        i = np.array([index[t] for t in t1[cells]], dtype=int)
+        j = np.array([index[t] for t in t2[cells]], dtype=int)
+        gram[i, j] = v[cells]
+        gram[j, i] = v[cells]
     # centre the indicator columns: subtract n * share_a * share_b
-    lv = np.array([t.startswith("c") for t in terms])
+    lv = np.array([t.startswith("c") for t in terms], dtype=bool)
     if lv.any():
-        share = np.where(lv, counts / n, 0.0)
-        gram -= n * np.outer(share, share) * np.outer(lv, lv)
-    diag = np.sqrt(np.clip(np.diag(gram), 0.0, None))
-    scale = np.where(diag > 0, 1.0 / np.where(diag > 0, diag, 1.0), 0.0)
-    scaled = gram * np.outer(scale, scale)
-    sol, *_ = np.linalg.lstsq(scaled, rhs * scale, rcond=rcond) if m else (np.zeros(0),)
-    beta = sol * scale
+        share = np.where(lv, np.diag(gram) / n, 0.0)
+        gram -= n * np.outer(share, share)
+    scale_diag = np.sqrt(np.clip(np.diag(gram), 0.0, None))
+    scale = np.where(scale_diag > 0, 1.0 / np.where(scale_diag > 0, scale_diag, 1.0), 0.0)
+    beta = np.zeros(m)
+    if m:
+        sol, *_ = np.linalg.lstsq(gram * np.outer(scale, scale), rhs * scale, rcond=rcond)
+        beta = sol * scale
     rows = []
     for t, b in zip(terms, beta):
         if t.startswith("n"):
