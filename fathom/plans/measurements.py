@@ -82,6 +82,13 @@ def profile_before_after(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile.profile_stages({"loaded": raw, "cleaned": cleaning.clean_rows(raw)})
 
 
+def top_vessels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Vessels contributing the most records (at least 1.5% of them, estimated), top 20."""
+    from ..operators.sketches import frequent_values
+    return frequent_values(samples(spark, data_dir).filter(F.col("vessel").isNotNull()),
+                           "vessel", share=0.015, limit=20).withColumnRenamed("value", "vessel")
+
+
 def temperature_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """20 equal-width bins of cleaned temperature."""
     return profile.histogram(cleaned_samples(spark, data_dir), "temperature", 20)
