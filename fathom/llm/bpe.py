@@ -28,7 +28,7 @@ import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fathom.session import read_table
+from fathom.llm.tables import read_documents
 
 # Split pattern of byte-level BPE; White_Space leaves out the separators U+001C to U+001F, which \s has.
 WORDS = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"
@@ -174,4 +174,4 @@ def token_digests(docs: DataFrame, vocabulary: str) -> DataFrame:
 def document_tokens(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Token digests of the documents table, with the byte-level vocabulary in TOKENIZER_DIR."""
     vocabulary = load_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    return token_digests(read_table(spark, sf_dir, "documents"), vocabulary)
+    return token_digests(read_documents(spark, sf_dir), vocabulary)
