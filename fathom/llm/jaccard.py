@@ -37,7 +37,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fathom.llm.components import components
-from fathom.llm.tables import read_documents, stored
+from fathom.llm.tables import read_documents, rows_with_ids, stored
 
 SKETCH_BITS = 20  # the sketch has 2**20 counters, whatever the corpus
 SKETCH_PARTS = 64
@@ -136,6 +136,8 @@ def verified(pairs: DataFrame, docs: DataFrame, words: int, percent: int) -> Dat
                 found.append(100 * both >= percent * (len(x) + len(y) - both))
             yield pd.Series(found, dtype=bool)
 
+    pairs = stored(pairs)
+    docs = rows_with_ids(docs, "doc_id", pairs.select(F.explode(F.array("a", "b")).alias("doc_id")))
     texts = [docs.select(F.col("doc_id").alias(side), F.col("text").alias(f"text_{side}")) for side in "ab"]
     return (pairs.join(texts[0], "a").join(texts[1], "b")
             .filter(similar("text_a", "text_b")).select("a", "b").distinct())
@@ -150,57 +152,71 @@ def _spread_difference(x: Column, y: Column) -> Column:
     return total
 
 
+def _possible(percent: int) -> Column:
+    """Whether ``x`` and ``y``, listed under their first common n-gram, can be similar enough."""
+    x, y = F.col("x"), F.col("y")
+    total = x["size"] + y["size"]
+    left = F.least(x["size"] - x["place"], y["size"] - y["place"])
+    return ((x["node"] != y["node"])
+            & (100 * F.least(x["size"], y["size"]) >= percent * F.greatest(x["size"], y["size"]))
+            & ((100 + percent) * left >= percent * total)
+            & ((100 + percent) * (total - _spread_difference(x["spread"], y["spread"])) >= 2 * percent * total))
+
+
+def _leader_pairs(lists: DataFrame, percent: int) -> DataFrame:
+    """Each node with the leader that it shares the most first n-grams with, among leaders that can be similar."""
+    rank = F.col("y.common") * 1e6 + F.col("y.size")
+    lists = lists.withColumnRenamed("entry", "y")
+    leaders = lists.groupBy("ngram").agg(F.max_by("y.node", rank).alias("leader"))
+    leaders = (lists.withColumnRenamed("y", "x").join(leaders, "ngram").filter("x.node = leader").drop("leader"))
+    return (lists.join(leaders, "ngram").filter(_possible(percent))
+            .groupBy(F.col("y.node").alias("node"), F.col("x.node").alias("leader")).count()
+            .groupBy("node").agg(F.max_by("leader", "count").alias("leader"))
+            .select(F.least("node", "leader").alias("a"), F.greatest("node", "leader").alias("b")).distinct())
+
+
 def _open_pairs(lists: DataFrame, percent: int) -> DataFrame:
-    """Pairs (a, b) of one list and different components that pass the filters.
+    """Pairs (a, b) of one list and different components that can be similar.
 
     Members are matched by way of the components in their list, so members of
     one component never meet.
     """
     mixed = lists.groupBy("ngram").agg(F.min("component").alias("x"), F.max("component").alias("y")).filter("x < y")
     lists = lists.join(mixed.select("ngram"), "ngram", "left_semi")
-    present = lists.select("ngram", F.col("component").alias("other")).distinct()
-    left = (lists.join(present, "ngram").filter("component < other")
-            .select("ngram", F.col("other").alias("component"), F.col("node").alias("a"), F.col("size").alias("size_a"),
-                    F.col("place").alias("place_a"), F.col("spread").alias("spread_a")))
-    total = F.col("size_a") + F.col("size")
-    enough = [
-        100 * F.least("size_a", "size") >= percent * F.greatest("size_a", "size"),
-        (100 + percent) * F.least(F.col("size_a") - F.col("place_a"), F.col("size") - F.col("place"))
-        >= percent * total,
-        (100 + percent) * (total - _spread_difference(F.col("spread_a"), F.col("spread"))) >= 2 * percent * total,
-    ]
-    return (left.join(lists, ["ngram", "component"]).filter(enough[0] & enough[1] & enough[2])
-            .select(F.least("a", "node").alias("a"), F.greatest("a", "node").alias("b")).distinct())
+    # the filters hold for a component as a whole if they hold for its smallest size and its most n-grams to come
+    present = lists.groupBy("ngram", F.col("component").alias("other")).agg(
+        F.min("entry.size").alias("least_size"), F.max(F.expr("entry.size - entry.place")).alias("most_left"))
+    possible = ((100 + percent) * F.least(F.expr("entry.size - entry.place"), "most_left")
+                >= percent * (F.col("entry.size") + F.col("least_size")))
+    x = (lists.join(present, "ngram").filter((F.col("component") < F.col("other")) & possible)
+         .select("ngram", F.col("other").alias("component"), F.col("entry").alias("x")))
+    return (x.join(lists.withColumnRenamed("entry", "y"), ["ngram", "component"]).filter(_possible(percent))
+            .select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")).distinct())
 
 
 def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """One row per document: doc_id, n_shingles, component_id (the smallest doc_id reachable by links)."""
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     named = docs.filter("doc_id is not null")
-    levels = frequency_levels(named, words)
-    sets = stored(ngram_sets(docs, levels, words, percent))
-    nodes = (sets.filter("doc_id is not null and size > 0").groupBy("digest")
-             .agg(F.min("doc_id").alias("node"), *(F.first(c).alias(c) for c in ("size", "first", "common", "spread"))))
-    nodes = stored(nodes)
+    sets = stored(ngram_sets(docs, frequency_levels(named, words), words, percent))
+    nodes = stored(sets.filter("doc_id is not null and size > 0").groupBy("digest").agg(F.min("doc_id").alias("node")))
 
-    listed = nodes.select("node", "size", "common", "spread", F.posexplode("first").alias("place", "ngram"))
+    # the smallest document of each set is listed under its first n-grams, if others share them
+    first = sets.join(nodes, "digest").filter("doc_id = node")
+    listed = first.select("node", F.posexplode("first").alias("place", "ngram"))
     shared = listed.groupBy("ngram").count().filter("count > 1").select("ngram")
-    listed = stored(listed.join(shared, "ngram"))
-
-    leaders = listed.groupBy("ngram").agg(F.max_by("node", F.col("common") * 1e6 + F.col("size")).alias("leader"))
-    led = (listed.join(leaders, "ngram").filter("node <> leader").groupBy("node", "leader").count()
-           .groupBy("node").agg(F.max_by("leader", "count").alias("leader")))
-    first_pairs = stored(led.select(F.least("node", "leader").alias("a"), F.greatest("node", "leader").alias("b"))
-                         .distinct())
-    joined = components(verified(first_pairs, named, words, percent))
-
-    lists = (listed.join(joined, F.col("node") == F.col("id"), "left")
-             .withColumn("component", F.coalesce("component", "node")))
-    more = _open_pairs(lists, percent).join(first_pairs, ["a", "b"], "left_anti")
+    lists = stored(listed.join(shared, "ngram").join(first.select("node", "size", "common", "spread"), "node")
+                   .select("ngram", F.struct("node", "size", "place", "common", "spread").alias("entry")))
+
+    leader_pairs = stored(_leader_pairs(lists, percent))
+    joined = components(verified(leader_pairs, named, words, percent))
+    grouped = (lists.join(joined, F.col("entry.node") == F.col("id"), "left")
+               .select("ngram", "entry", F.coalesce("component", "entry.node").alias("component")))
+    open_pairs = _open_pairs(grouped, percent).join(leader_pairs, ["a", "b"], "left_anti")
     links = joined.select(F.col("id").alias("a"), F.col("component").alias("b")).unionByName(
-        verified(more, named, words, percent))
+        verified(open_pairs, named, words, percent))
 
-    members = sets.join(nodes.select("digest", "node"), "digest", "left").select(
+    members = sets.select("doc_id", "size", "digest").join(nodes, "digest", "left").select(
         "doc_id", F.col("size").cast("long").alias("n_shingles"), F.coalesce("node", "doc_id").alias("node"))
     repeated = members.groupBy("doc_id").agg(F.min("node").alias("a"), F.max("node").alias("b")).filter("a < b")
     repeated = members.join(repeated.select("doc_id", "a"), "doc_id").select("a", F.col("node").alias("b"))
