@@ -33,6 +33,7 @@ PLACE_BITS = 20  # texts are hashed in pieces of 2**20 strings, so memory doesn'
 PLACE = np.uint64((1 << PLACE_BITS + 1) - 1)
 MULTIPLIER = 0x9E3779B97F4A7C15
 DOCUMENT = ["doc", "version"]
+RUN = ["anchor", "content", *DOCUMENT, "start", "strings"]
 
 
 def anchored_runs(data: bytes, length: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
@@ -65,14 +66,19 @@ def _runs(texts: DataFrame, length: int) -> DataFrame:
     """Every run with its anchor, a hash of its whole text, its document and place."""
     def each(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for doc, version, text in zip(batch["doc"], batch["version"], batch["text"]):
+            parts, rows, sizes = [], [], []
+            for row, text in enumerate(batch["text"]):
                 data = text.encode()
                 for starts, counts, anchors in anchored_runs(data, length):
                     ends = (starts + counts + (length - 1)).tolist()
-                    content = np.fromiter((xxhash.xxh3_64_intdigest(data[s:e]) for s, e in zip(starts.tolist(), ends)),
-                                          np.uint64, len(starts))
-                    yield pd.DataFrame({"anchor": anchors, "content": content.view(np.int64), "doc": doc,
-                                        "version": version, "start": starts, "strings": counts})
+                    content = np.array([xxhash.xxh3_64_intdigest(data[s:e]) for s, e in zip(starts.tolist(), ends)],
+                                       np.uint64)
+                    parts.append((anchors, content.view(np.int64), starts, counts))
+                    rows.append(row)
+                    sizes.append(len(starts))
+            if parts:
+                found = dict(zip(["anchor", "content", "start", "strings"], map(np.concatenate, zip(*parts))))
+                yield pd.DataFrame(found | {c: np.repeat(batch[c].to_numpy()[rows], sizes) for c in DOCUMENT})[RUN]
 
     return (texts.filter(F.octet_length("text") >= length)
             .mapInPandas(each, "anchor long, content long, doc long, version long, start int, strings int"))
@@ -82,12 +88,16 @@ def _strings(texts: DataFrame, runs: DataFrame, length: int) -> DataFrame:
     """Each string of ``runs`` as a 128-bit hash, with its document and place."""
     def each(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for doc, version, text, found in zip(*(batch[c] for c in (*DOCUMENT, "text", "runs"))):
+            hashes, places = [], []
+            for text, found in zip(batch["text"], batch["runs"]):
                 data = text.encode()
-                starts = np.concatenate([np.arange(r["start"], r["start"] + r["strings"]) for r in found])
-                hashes = b"".join(xxhash.xxh3_128_digest(data[s:s + length]) for s in starts.tolist())
-                high, low = np.frombuffer(hashes, np.int64).reshape(-1, 2).T
-                yield pd.DataFrame({"high": high, "low": low, "doc": doc, "version": version, "start": starts})
+                starts = [s for r in found for s in range(r["start"], r["start"] + r["strings"])]
+                hashes.extend(xxhash.xxh3_128_digest(data[s:s + length]) for s in starts)
+                places.append(starts)
+            high, low = np.frombuffer(b"".join(hashes), np.int64).reshape(-1, 2).T
+            sizes = list(map(len, places))
+            yield pd.DataFrame({"high": high, "low": low} | {c: np.repeat(batch[c].to_numpy(), sizes) for c in DOCUMENT}
+                               | {"start": np.concatenate(places)})
 
     lists = stored(runs.groupBy(DOCUMENT).agg(F.collect_list(F.struct("start", "strings")).alias("runs")))
     return (rows_with_ids(texts, "doc", lists.select("doc")).dropDuplicates(DOCUMENT).join(lists, DOCUMENT)
@@ -109,7 +119,8 @@ def repeated_ranges(texts: DataFrame, length: int) -> DataFrame:
     edges = runs.groupBy("anchor").agg(F.min("content").alias("a"), F.max("content").alias("b")).filter("a < b")
     first = (runs.groupBy("anchor", "content").agg(F.min(F.struct(*DOCUMENT, "start", "strings")).alias("run"))
              .join(edges.select("anchor"), "anchor").select("run.*"))
-    strings = stored(_strings(texts, first, length))
+    strings = _strings(texts, first, length)
+    strings = stored(rows_with_ids(strings, "low", strings.groupBy("low").count().filter("count > 1")))
     return (_later(runs, ["anchor", "content"]).select(*DOCUMENT, "start", "strings")
             .unionByName(_later(strings, ["high", "low"]).select(*DOCUMENT, "start", F.lit(1).alias("strings"))))
 
