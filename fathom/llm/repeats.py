@@ -107,7 +107,7 @@ def _strings(texts: DataFrame, runs: DataFrame, length: int) -> DataFrame:
 def _later(found: DataFrame, kind: list[str]) -> DataFrame:
     """The rows of ``found`` with an equal one, by the columns ``kind``, earlier in the corpus."""
     place = F.struct(*DOCUMENT, "start")
-    first = found.groupBy(kind).agg(F.min(place).alias("first"), F.max(place).alias("last")).filter("first < last")
+    first = found.groupBy(kind).agg(F.min(place).alias("first"), F.count("*").alias("n")).filter("n > 1")
     return found.join(first.select(*kind, "first"), kind).filter(place > F.col("first"))
 
 
