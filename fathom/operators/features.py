@@ -70,7 +70,9 @@ def numeric_view_sql(spec: FeatureSpec, keep: list[str]) -> str:
 def featurizer(spec: FeatureSpec, one_hot: bool = True, scale: bool = False) -> Pipeline:
     """Unfitted pipeline producing a ``features`` vector from the columns of ``spec``."""
     stages = [SQLTransformer(statement=numeric_view_sql(spec, []))]
-    inputs = [f"_num_{c}" for c in spec.numeric + spec.times]
+    numbers = [f"_num_{c}" for c in spec.numeric + spec.times]
+    vectors = [f"_vec_{c}" for c in spec.arrays]
+    indicators = []
     if spec.text:
         idx = [f"_idx_{c}" for c in spec.text]
         stages.append(StringIndexer(inputCols=spec.text, outputCols=idx, handleInvalid="keep",
@@ -79,18 +81,20 @@ def featurizer(spec: FeatureSpec, one_hot: bool = True, scale: bool = False) ->
             ohe = [f"_ohe_{c}" for c in spec.text]
             # dropLast drops the extra "unseen" slot: known levels keep their indicator
             stages.append(OneHotEncoder(inputCols=idx, outputCols=ohe, dropLast=True, handleInvalid="keep"))
-            inputs += ohe
+            indicators = ohe
         else:
-            inputs += idx
+            indicators = idx
     if spec.arrays:
         stages.append(SQLTransformer(statement="SELECT *, " + ", ".join(
             f"array_to_vector(transform(`{c}`, x -> CAST(x AS DOUBLE))) AS `_vec_{c}`" for c in spec.arrays)
             + " FROM __THIS__"))
-        inputs += [f"_vec_{c}" for c in spec.arrays]
-    out = "_raw_features" if scale else FEATURES
-    stages.append(VectorAssembler(inputCols=inputs, outputCol=out, handleInvalid="error"))
-    if scale:
-        stages.append(StandardScaler(inputCol=out, outputCol=FEATURES, withMean=False, withStd=True))
+    inputs = numbers + indicators + vectors
+    if scale and numbers + vectors:
+        # indicators stay 0 or 1; scaling would inflate rare ones
+        stages.append(VectorAssembler(inputCols=numbers + vectors, outputCol="_raw_features", handleInvalid="error"))
+        stages.append(StandardScaler(inputCol="_raw_features", outputCol="_num_scaled", withMean=True, withStd=True))
+        inputs = ["_num_scaled", *indicators]
+    stages.append(VectorAssembler(inputCols=inputs, outputCol=FEATURES, handleInvalid="error"))
     return Pipeline(stages=stages)
 
 

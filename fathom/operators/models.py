@@ -37,6 +37,7 @@ from .fourier import RandomFourierFeatures
 from .least_squares import LinearModel, fit_least_squares
 
 SEED = 42
+HIDDEN_UNITS = 32  # of the multilayer perceptron, unless the caller names another number
 
 DEFAULT_CLASSIFIER = DEFAULT_ALGORITHMS["classification"]
 DEFAULT_REGRESSOR = DEFAULT_ALGORITHMS["regression"]
@@ -81,7 +82,7 @@ def _classifier(algorithm: str, n_features: int, n_classes: int, params: dict):
         gbt = GBTClassifier(seed=SEED, maxIter=p.pop("maxIter", 10), **p)
         return gbt if n_classes <= 2 else OneVsRest(classifier=gbt, parallelism=4)
     if algorithm == "multilayer perceptron classifier":
-        hidden = p.pop("hidden", max(8, min(64, 2 * n_features)))
+        hidden = p.pop("hidden", HIDDEN_UNITS)
         return MultilayerPerceptronClassifier(layers=[n_features, hidden, n_classes], seed=SEED,
                                               maxIter=p.pop("maxIter", 100), **p)
     if algorithm in ("linear support vector machine", "support vector machine"):
@@ -108,8 +109,6 @@ def classify(df: DataFrame, column: str, algorithm: Any = None, exclude: list[st
 
     prep = Pipeline(stages=[*fz.getStages(), label_indexer]).fit(train)
     labels = prep.stages[-1].labels
-    if len(labels) > 10_000:
-        raise ValueError(f"target {target!r} has {len(labels)} classes; it looks like an identifier")
     fitted_rows = prep.transform(train).select(FEATURES, "_label").persist(StorageLevel.MEMORY_AND_DISK)
     try:
         n_features = fitted_rows.first()[FEATURES].size if not fitted_rows.isEmpty() else 0

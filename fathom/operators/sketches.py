@@ -1,48 +1,18 @@
-"""Frequent values in one pass, with a bounded shuffle.
-
-Each partition counts its values and keeps only its ``k`` most frequent
-(a truncated local summary); the summaries are merged by a group-by.  A
-value's estimate undercounts by at most n_p / k per partition, so by at
-most N / k overall, and the shuffle carries at most ``k`` rows per
-partition however many distinct values there are.
-"""
+"""Frequent values of a column."""
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_TOTAL = "__total__"
-
-
-def _summaries(column: str, k: int):
-    def summarize(batches):
-        counts: dict = {}
-        total = 0
-        for pdf in batches:
-            vc = pdf[column].value_counts(dropna=True)
-            total += int(vc.sum())
-            for value, n in vc.items():
-                counts[value] = counts.get(value, 0) + int(n)
-        top = sorted(counts.items(), key=lambda kv: -kv[1])[:k]
-        rows = [(False, v, n) for v, n in top] + [(True, None, total)]
-        yield pd.DataFrame(rows, columns=["is_total", "value", "n"])
-    return summarize
-
 
-def frequent_values(df: DataFrame, column: str, share: float, limit: int, k: int = 5000) -> DataFrame:
-    """Values holding at least ``share`` of the non-null rows (estimated), most frequent first.
+def frequent_values(df: DataFrame, column: str, share: float, limit: int) -> DataFrame:
+    """Values holding at least ``share`` of the non-null rows, most frequent first.
 
-    Returns ``value`` and ``n_est``, at most ``limit`` rows (a top-k report).
+    Returns ``value`` and its number of rows ``n_est``, at most ``limit`` rows (a top-k report).
     """
-    summary = df.select(column).mapInPandas(_summaries(column, k),
-                                            schema="is_total boolean, value string, n bigint")
-    merged = summary.groupBy("is_total", "value").agg(F.sum("n").alias("n"))
-    total = merged.filter("is_total").agg(F.sum("n").alias("_total"))
-    est = merged.filter("NOT is_total").select("value", F.col("n").alias("n_est"))
-    # one aggregate row: the broadcast is bounded by construction
-    return (est.crossJoin(F.broadcast(total))
+    counts = df.filter(F.col(column).isNotNull()).groupBy(F.col(column).alias("value")).agg(F.count("*").alias("n_est"))
+    total = counts.agg(F.sum("n_est").alias("_total"))
+    return (counts.crossJoin(F.broadcast(total))  # one row
             .filter(F.col("n_est") >= F.lit(share) * F.col("_total"))
-            .orderBy(F.desc("n_est"), F.asc("value")).limit(limit)
-            .select("value", F.col("n_est").cast("bigint")))
+            .orderBy(F.desc("n_est"), F.asc("value")).limit(limit).select("value", "n_est"))

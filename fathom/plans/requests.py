@@ -116,9 +116,9 @@ def _with_parent(steps: DataFrame) -> DataFrame:
 def chart_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The chart request each visualize step sends: dataset path, step kind, column."""
     steps = _with_parent(_current_steps(spark, data_dir)).filter(F.col("title") == "visualize")
-    kind = F.coalesce(*[F.when(F.col("parent_title") == t, F.lit(f)) for t, f in FOLDERS.items()])
+    kind = F.when(F.col("parent_title").isin(list(FOLDERS)), F.col("parent_title"))
     return steps.select("request_id", "step", F.col("parent_path").alias("path"), kind.alias("job_kind"),
-                        F.when(kind.isNotNull(), F.lower("parent_column")).alias("column"))
+                        F.lower("parent_column").alias("column"))
 
 
 def lineage_edges(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -68,12 +68,14 @@ def latest_per_key(rows: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def table_stream(spark: SparkSession, data_dir: str, name: str, files_per_batch: int = 1) -> DataFrame:
-    """Read ``<data_dir>/<name>.parquet`` and files arriving as ``<name>-*.parquet`` as a stream."""
+    """Read ``<data_dir>/<name>.parquet`` and what arrives as ``<name>-*.parquet`` as a stream.
+
+    Each may be one file or a folder of part files.
+    """
     schema = spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet").schema
     return (spark.readStream.schema(schema)
-            .option("pathGlobFilter", f"{name}{{,-*}}.parquet")
             .option("maxFilesPerTrigger", files_per_batch)
-            .parquet(data_dir))
+            .parquet(f"{data_dir.rstrip('/')}/{name}{{,-*}}.parquet"))
 
 
 def run_available(writer, checkpoint: str) -> None:

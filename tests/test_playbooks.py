@@ -123,3 +123,11 @@ def test_current_request_is_latest_valid(spark, folder):
     got = {(r.database_id, r.analysis_id): ((r.received_at, r.request_id, r.n_steps), r.n_submissions)
            for r in requests.current_requests(spark, folder).collect()}
     assert got == best
+
+
+def test_chart_requests_name_the_kind_of_their_parent(spark, data_dir):
+    titles = {(r["request_id"], r["output_path"]): r["title"]
+              for r in requests.request_steps(spark, data_dir).collect() if r["output_path"]}
+    charts = [r for r in requests.chart_requests(spark, data_dir).collect() if r["path"]]
+    assert charts
+    assert all(r["job_kind"] == titles[r["request_id"], r["path"]] for r in charts)

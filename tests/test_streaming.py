@@ -70,3 +70,10 @@ def test_stream_equals_batch(spark, data_dir, name, job, batch):
         from fathom.sources import uploads as up
         want = up.loaded_rows(full)
     assert_same_rows([tuple(r) for r in got.collect()], [tuple(r) for r in want.collect()])
+
+
+def test_table_in_a_folder_of_part_files(spark, small_dir):
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    spark.read.parquet(f"{small_dir}/samples.parquet").repartition(3).write.parquet(f"{folder}/samples.parquet")
+    got = streams.clean_stream(spark, folder)
+    assert got.count() == measurements.cleaned_samples(spark, small_dir).count() > 0
