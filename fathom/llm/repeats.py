@@ -8,8 +8,10 @@ no row is written for each of them:
    with the smallest hash inside them.  Equal strings have equal anchors.
 2. Runs with an anchor that occurs once hold nothing repeated.
 3. Of equal runs, all but the first are repeated as a whole.
-4. Different runs with one anchor meet at the edges of repeated passages.  Their
-   strings are compared one by one, taking the first of each kind of run only.
+4. Different runs with one anchor meet at the edges of repeated passages.  Their bytes
+   are brought together, the first of each kind of run only, and a task keeps the strings
+   of one anchor at a time.  The strings of an anchor with more than ``MOST_KINDS`` kinds
+   of runs are grouped by their hashes instead, over all tasks.
 
 Defined results for odd rows: null and short texts stay as they are, null as no bytes;
 rows without an id come first in the order; equal rows with one id are one document
@@ -20,6 +22,8 @@ Removal may split a character, so what is left is binary.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
+from itertools import groupby
 
 import numpy as np
 import pandas as pd
@@ -27,11 +31,12 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fathom.llm.tables import read_documents, rows_with_ids, stored
+from fathom.llm.tables import read_documents, rows_with_ids, stored, written
 
 PLACE_BITS = 20  # texts are hashed in pieces of 2**20 strings, so memory doesn't grow with their length
 PLACE = np.uint64((1 << PLACE_BITS + 1) - 1)
 MULTIPLIER = 0x9E3779B97F4A7C15
+MOST_KINDS = 2000
 DOCUMENT = ["doc", "version"]
 RUN = ["anchor", "content", *DOCUMENT, "start", "strings"]
 
@@ -84,45 +89,68 @@ def _runs(texts: DataFrame, length: int) -> DataFrame:
             .mapInPandas(each, "anchor long, content long, doc long, version long, start int, strings int"))
 
 
-def _strings(texts: DataFrame, runs: DataFrame, length: int) -> DataFrame:
-    """Each string of ``runs`` as a 128-bit hash, with its document and place."""
+def _pieces(texts: DataFrame, runs: DataFrame, length: int) -> DataFrame:
+    """The bytes of each of ``runs``, with its anchor, document, start and number of kinds."""
     def each(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            hashes, places = [], []
-            for text, found in zip(batch["text"], batch["runs"]):
+            rows = []
+            for doc, version, text, found in zip(batch["doc"], batch["version"], batch["text"], batch["runs"]):
                 data = text.encode()
-                starts = [s for r in found for s in range(r["start"], r["start"] + r["strings"])]
-                hashes.extend(xxhash.xxh3_128_digest(data[s:s + length]) for s in starts)
-                places.append(starts)
-            high, low = np.frombuffer(b"".join(hashes), np.int64).reshape(-1, 2).T
-            sizes = list(map(len, places))
-            yield pd.DataFrame({"high": high, "low": low} | {c: np.repeat(batch[c].to_numpy(), sizes) for c in DOCUMENT}
-                               | {"start": np.concatenate(places)})
-
-    lists = stored(runs.groupBy(DOCUMENT).agg(F.collect_list(F.struct("start", "strings")).alias("runs")))
+                rows += [(r["anchor"], r["kinds"], doc, version, r["start"],
+                          data[r["start"]:r["start"] + r["strings"] + length - 1]) for r in found]
+            yield pd.DataFrame(rows, columns=["anchor", "kinds", *DOCUMENT, "start", "piece"])
+
+    lists = stored(runs.groupBy(DOCUMENT).agg(F.collect_list(F.struct("anchor", "kinds", "start", "strings")).alias("runs")))
     return (rows_with_ids(texts, "doc", lists.select("doc")).dropDuplicates(DOCUMENT).join(lists, DOCUMENT)
-            .mapInPandas(each, "high long, low long, doc long, version long, start int"))
+            .mapInPandas(each, "anchor long, kinds long, doc long, version long, start int, piece binary"))
+
+
+def _known_strings(pieces: DataFrame, length: int) -> DataFrame:
+    """Runs of strings that an earlier piece with the same anchor holds too."""
+    def each(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        anchor, seen = None, set()
+        for batch in batches:
+            rows = []
+            for now, doc, version, start, piece in zip(*(batch[c] for c in ["anchor", *DOCUMENT, "start", "piece"])):
+                if now != anchor:
+                    anchor, seen = now, set()
+                strings = [piece[i:i + length] for i in range(len(piece) - length + 1)]
+                for known, run in groupby(range(len(strings)), lambda i: strings[i] in seen):
+                    if known:
+                        places = list(run)
+                        rows.append((doc, version, start + places[0], len(places)))
+                seen.update(strings)
+            yield pd.DataFrame(rows, columns=[*DOCUMENT, "start", "strings"])
+
+    return (pieces.repartition("anchor").sortWithinPartitions("anchor", *DOCUMENT, "start")
+            .mapInPandas(each, "doc long, version long, start int, strings int"))
 
 
-def _later(found: DataFrame, kind: list[str]) -> DataFrame:
-    """The rows of ``found`` with an equal one, by the columns ``kind``, earlier in the corpus."""
-    place = F.struct(*DOCUMENT, "start")
-    first = found.groupBy(kind).agg(F.min(place).alias("first"), F.count("*").alias("n")).filter("n > 1")
-    return found.join(first.select(*kind, "first"), kind).filter(place > F.col("first"))
+def _later(found: DataFrame, first: DataFrame, kind: list[str]) -> DataFrame:
+    """The rows of ``found`` that come after the first of their kind."""
+    return found.join(first.select(*kind, "first"), kind).filter(F.struct(*DOCUMENT, "start") > F.struct(
+        *[F.col(f"first.{c}") for c in [*DOCUMENT, "start"]]))
 
 
-def repeated_ranges(texts: DataFrame, length: int) -> DataFrame:
+def repeated_ranges(texts: DataFrame, length: int, most_kinds: int = MOST_KINDS) -> DataFrame:
     """(doc, version, start, strings): runs of strings that stand earlier, for texts (doc, version, text)."""
     runs = _runs(texts, length)
     repeated = runs.groupBy("anchor").count().filter("count > 1")
-    runs = stored(rows_with_ids(runs, "anchor", repeated))
-    edges = runs.groupBy("anchor").agg(F.min("content").alias("a"), F.max("content").alias("b")).filter("a < b")
-    first = (runs.groupBy("anchor", "content").agg(F.min(F.struct(*DOCUMENT, "start", "strings")).alias("run"))
-             .join(edges.select("anchor"), "anchor").select("run.*"))
-    strings = _strings(texts, first, length)
-    strings = stored(rows_with_ids(strings, "low", strings.groupBy("low").count().filter("count > 1")))
-    return (_later(runs, ["anchor", "content"]).select(*DOCUMENT, "start", "strings")
-            .unionByName(_later(strings, ["high", "low"]).select(*DOCUMENT, "start", F.lit(1).alias("strings"))))
+    runs = written(rows_with_ids(runs, "anchor", repeated))
+    kinds = written(runs.groupBy("anchor", "content").agg(
+        F.min(F.struct(*DOCUMENT, "start", "strings")).alias("first"), F.count("*").alias("n")))
+    edges = kinds.groupBy("anchor").agg(F.count("*").alias("kinds")).filter("kinds > 1")
+    pieces = written(_pieces(texts, kinds.join(edges, "anchor").select("anchor", "kinds", "first.*"), length))
+
+    strings = (pieces.filter(F.col("kinds") > most_kinds)
+               .select(*DOCUMENT, "start", "piece", F.explode(F.sequence(F.lit(0), F.length("piece") - length)).alias("i"))
+               .select(*DOCUMENT, (F.col("start") + F.col("i")).alias("start"), F.lit(1).alias("strings"),
+                       F.unhex(F.md5(F.substring("piece", F.col("i") + 1, F.lit(length)))).alias("string")))
+    first = strings.groupBy("string").agg(F.min(F.struct(*DOCUMENT, "start")).alias("first"), F.count("*").alias("n"))
+    found = [_later(runs, kinds.filter("n > 1"), ["anchor", "content"]),
+             _known_strings(pieces.filter(F.col("kinds") <= most_kinds), length),
+             _later(strings, first.filter("n > 1"), ["string"])]
+    return reduce(DataFrame.unionByName, [f.select(*DOCUMENT, "start", "strings") for f in found])
 
 
 def _without(length: int):
@@ -145,13 +173,13 @@ def _without(length: int):
     return without
 
 
-def drop_repeated_strings(docs: DataFrame, length: int = 100, id_col: str = "doc_id",
-                          text_col: str = "text") -> DataFrame:
+def drop_repeated_strings(docs: DataFrame, length: int = 100, id_col: str = "doc_id", text_col: str = "text",
+                          most_kinds: int = MOST_KINDS) -> DataFrame:
     """One row per row of ``docs``: the id, n_bytes, n_removed, n_spans (removed runs) and the bytes kept."""
     texts = docs.select(F.coalesce(F.col(id_col).cast("long"), F.lit(-2**63)).alias("doc"),
                         F.coalesce(F.crc32(F.col(text_col).cast("binary")), F.lit(0)).alias("version"),
                         F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    ranges = (repeated_ranges(texts.select(*DOCUMENT, "text"), length).groupBy(DOCUMENT)
+    ranges = (repeated_ranges(texts.select(*DOCUMENT, "text"), length, most_kinds).groupBy(DOCUMENT)
               .agg(F.collect_list(F.struct("start", "strings")).alias("ranges")))
     return (texts.join(ranges, DOCUMENT, "left").withColumn("left", _without(length)("text", "ranges"))
             .select(F.col("id").alias(id_col), F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fathom.session import checkpoint_dir, read_table
+from fathom.session import checkpoint_dir, new_run_dir, read_table
 
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -20,6 +20,13 @@ def stored(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def written(df: DataFrame) -> DataFrame:
+    """``df`` computed once and kept as Parquet in the shared folder: for long tables, smaller than a checkpoint."""
+    folder = new_run_dir(df.sparkSession, "corpus-steps")
+    df.write.parquet(folder)
+    return df.sparkSession.read.parquet(folder)
+
+
 FILTER_BITS = 1 << 26  # 8 MB, whatever the number of ids
 
 

@@ -23,10 +23,10 @@ def plain(rows, length):
     return out
 
 
-def removed(spark, rows, length):
+def removed(spark, rows, length, **options):
     df = spark.createDataFrame([(*r, 1, "x") for r in rows], SCHEMA)
     return [(r["doc_id"], (r["n_bytes"], r["n_removed"], r["n_spans"], bytes(r["kept"])))
-            for r in drop_repeated_strings(df, length).collect()]
+            for r in drop_repeated_strings(df, length, **options).collect()]
 
 
 def test_matches_plain_version(spark):
@@ -37,6 +37,7 @@ def test_matches_plain_version(spark):
     rows += [(100, "a" * 700), (101, "ab" * 300), (102, None), (103, ""), (104, "a" * 99), (105, "a" * 100)]
     for length in (100, 13):
         assert dict(removed(spark, rows, length)) == plain(rows, length)
+    assert dict(removed(spark, rows, 100, most_kinds=2)) == plain(rows, 100)  # most anchors count as frequent
 
 
 def test_odd_rows(spark):
