@@ -46,9 +46,10 @@ _JOB = f"""named_struct(
     'step_ok', coalesce({_kind('step')} = 'BIGINT', false),
     'from', try_variant_get(j, '$.from', 'bigint'),
     'from_ok', coalesce({_kind('from')} = 'BIGINT', false),
-    'next', try_variant_get(j, '$.next', 'array<bigint>'),
+    'next', transform(try_variant_get(j, '$.next', 'array<variant>'),
+                      x -> CASE WHEN schema_of_variant(x) = 'BIGINT' THEN try_variant_get(x, '$', 'bigint') END),
     'next_ok', coalesce(startswith({_kind('next')}, 'ARRAY'), false)
-               AND try_variant_get(j, '$.next', 'array<bigint>') IS NOT NULL,
+               AND try_variant_get(j, '$.next', 'array<variant>') IS NOT NULL,
     'title', try_variant_get(j, '$.title', 'string'),
     'title_ok', coalesce({_kind('title')} = 'STRING', false),
     'algorithm_type', {_kind('algorithm')},
@@ -124,7 +125,7 @@ def quarantine_reason() -> Column:
     steps = "transform(js, j -> j.step)"
     children = "array_sort(transform(filter(js, c -> c.from = j.step), c -> c.step))"
     graph_bad = (f"exists(js, j -> j.from <> 0 AND NOT array_contains({steps}, j.from))"
-                 f" OR exists(js, j -> array_sort(filter(j.next, x -> x <> 0)) <> {children})"
+                 f" OR exists(js, j -> array_sort(filter(j.next, x -> x IS NULL OR x <> 0)) <> {children})"
                  f" OR exists(js, j -> NOT {_reachable()})")
     model_titles = _sql_list(MODEL_TITLES)
     param_bad = (f"exists(js, j -> NOT {_shrink_ok()})"

@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.values import normalized_column
+from ..session import checkpoint_dir
 
 
 class ShrinkLimitExceeded(ValueError):
@@ -89,13 +90,15 @@ def clean(df: DataFrame, max_shrink: float | None = None,
           schema: dict | str | None = None) -> DataFrame:
     """The cleaning step with a shrink limit.
 
-    Both counts come from one job; the lazily defined cleaned rows are
-    returned.  Raises :class:`ShrinkLimitExceeded` when the limit is broken.
+    With a limit, the cleaned rows are computed once, counted and returned
+    from the checkpoint folder.  Raises :class:`ShrinkLimitExceeded` when the limit is broken.
     """
     if max_shrink is not None and not (0.0 <= float(max_shrink) <= 1.0):
         raise ValueError(f"max_shrink must lie in [0, 1], got {max_shrink}")
     out = clean_schema(df, schema) if schema is not None else clean_rows(df)
     if max_shrink is not None:
+        checkpoint_dir(df.sparkSession)
+        out = out.checkpoint()
         row = out.agg(F.count(F.lit(1)).alias("n")).crossJoin(
             df.agg(F.count(F.lit(1)).alias("m"))).first()
         check_shrink(row["m"], row["n"], float(max_shrink))

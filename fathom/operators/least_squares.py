@@ -31,6 +31,8 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..session import checkpoint_dir
+
 _G = "_grp"
 _COEF_SCHEMA = "_grp string, term string, col string, level string, coef double"
 
@@ -101,7 +103,7 @@ def fit_least_squares(df: DataFrame, target: str, numeric_cols: list[str],
 
     # pass 1: per-group means, for centring (keeps squares of epoch seconds exact enough)
     means = base.groupBy(_G).agg(F.count(F.lit(1)).alias("_n"), F.avg("_y").alias("_my"),
-                                 *[F.avg(x).alias(f"_m{x}") for x in xs])
+                                 *[F.avg(x).alias(f"_m{x}") for x in xs]).persist(StorageLevel.MEMORY_AND_DISK)
     centred = base.join(means, on=_G) if group_col is not None else base.crossJoin(F.broadcast(means.drop(_G)))
     centred = centred.select(_G, (F.col("_y") - F.col("_my")).alias("_y"),
                              *[(F.col(x) - F.col(f"_m{x}")).alias(x) for x in xs], *ks)
@@ -110,8 +112,11 @@ def fit_least_squares(df: DataFrame, target: str, numeric_cols: list[str],
 
     # pass 2: numeric block and X'y, one row per group
     pairs = [(a, b) for a in range(p) for b in range(a, p)]
-    # one placeholder entry per group, so intercept-only groups still reach the solver
-    parts = [means.select(_G, F.lit("base").alias("t1"), F.lit("base").alias("t2"), F.lit(0.0).alias("v"))]
+    # row count and means of each group travel to the solver as entries of their own
+    facts = [("n", "_n"), ("y", "_my"), *[(f"n{i}", f"_m{x}") for i, x in enumerate(xs)]]
+    facts = [F.struct(F.lit("base").alias("t1"), F.lit(t).alias("t2"), F.col(c).cast("double").alias("v"))
+             for t, c in facts]
+    parts = [means.select(_G, F.explode(F.array(*facts)).alias("e")).select(_G, "e.t1", "e.t2", "e.v")]
     if p:
         num_block = centred.groupBy(_G).agg(
             *[F.sum(F.col(xs[a]) * F.col(xs[b])).alias(f"_s{a}_{b}") for a, b in pairs],
@@ -156,49 +161,20 @@ def fit_least_squares(df: DataFrame, target: str, numeric_cols: list[str],
     moments = parts[0]
     for part in parts[1:]:
         moments = moments.unionByName(part)
-    moments = moments.join(means.select(_G, "_n"), on=_G)
+    # a written-out table of coefficients, so that later joins don't fit again
+    checkpoint_dir(df.sparkSession)
     coefs = moments.groupBy(_G).applyInPandas(
-        lambda pdf: _solve_group(pdf, p, rcond), schema=_COEF_SCHEMA)
-    # the coefficient table is tiny and read three times below
-    coefs = coefs.cache()
-
-    # numeric coefficients and intercept, one row per group
-    mean_cols = means.select(_G, "_my", *[F.col(f"_m{x}") for x in xs])
-    numeric = coefs.filter(F.col("term").startswith("n")).groupBy(_G).pivot(
-        "term", [f"n{i}" for i in range(p)]).agg(F.first("coef")) if p else None
-    level_coefs = coefs.filter(F.col("term").startswith("c")).select(
-        _G, F.element_at(F.array(*[F.lit(c) for c in cat_cols] or [F.lit("")]),
-                         F.col("col").cast("int") + 1).alias("col"), "level", "coef")
-    # intercept: mean(y) - sum b_i mean(x_i) - sum a_l * share_l
-    share = (level_coefs.join(_level_counts(centred, ks, cat_cols), on=[_G, "col", "level"])
-             .join(means.select(_G, "_n"), on=_G)
-             .groupBy(_G).agg(F.sum(F.col("coef") * F.col("_cnt") / F.col("_n")).alias("_shift")))
-    num = mean_cols if numeric is None else mean_cols.join(numeric, on=_G, how="left")
-    b0 = F.col("_my")
-    for i, x in enumerate(xs):
-        b0 = b0 - F.coalesce(F.col(f"n{i}"), F.lit(0.0)) * F.col(f"_m{x}")
-    num = num.join(share, on=_G, how="left").select(
-        _G, (b0 - F.coalesce(F.col("_shift"), F.lit(0.0))).alias("_b0"),
-        *[F.coalesce(F.col(f"n{i}"), F.lit(0.0)).alias(f"_b{i + 1}") for i in range(p)])
-    # materialize the small model tables, then release the rows
-    num = num.cache()
-    level_coefs = level_coefs.cache()
-    num.count()
-    level_coefs.count()
+        lambda pdf: _solve_group(pdf, p, rcond), schema=_COEF_SCHEMA).checkpoint()
     centred.unpersist()
-    coefs.unpersist()
-    return LinearModel(num, level_coefs, list(numeric_cols), list(cat_cols), group_col)
-
+    means.unpersist()
 
-def _level_counts(centred: DataFrame, ks: list[str], cat_cols: list[str]) -> DataFrame:
-    out = None
-    for j, k in enumerate(ks):
-        part = centred.groupBy(_G, F.col(k).alias("level")).agg(F.count(F.lit(1)).alias("_cnt")) \
-            .select(_G, F.lit(cat_cols[j]).alias("col"), "level", "_cnt")
-        out = part if out is None else out.unionByName(part)
-    if out is None:
-        return centred.sparkSession.createDataFrame([], f"{_G} string, col string, level string, _cnt bigint")
-    return out
+    terms = {"_b0": "b0"} | {f"_b{i + 1}": f"n{i}" for i in range(p)}
+    numeric = coefs.filter("col is null").groupBy(_G).agg(
+        *[F.max(F.when(F.col("term") == t, F.col("coef"))).alias(c) for c, t in terms.items()])
+    names = F.array(*[F.lit(c) for c in cat_cols] or [F.lit("")])
+    levels = coefs.filter("col is not null").select(
+        _G, F.element_at(names, F.col("col").cast("int") + 1).alias("col"), "level", "coef")
+    return LinearModel(numeric, levels, list(numeric_cols), list(cat_cols), group_col)
 
 
 def _gid_for(all_cols: list[str], kept: list[str]) -> int:
@@ -213,8 +189,10 @@ def _gid_for(all_cols: list[str], kept: list[str]) -> int:
 def _solve_group(pdf: pd.DataFrame, p: int, rcond: float) -> pd.DataFrame:
     """Solve one group's centred normal equations with a minimum-norm solution."""
     g = pdf["_grp"].iloc[0]
-    n = float(pdf["_n"].iloc[0])
-    pdf = pdf[pdf["t1"] != "base"]
+    base = pdf["t1"] == "base"
+    facts = dict(zip(pdf.loc[base, "t2"], pdf.loc[base, "v"]))
+    n = facts["n"]
+    pdf = pdf[~base]
     t1 = pdf["t1"].to_numpy(dtype=object)
     t2 = pdf["t2"].to_numpy(dtype=object)
     v = np.nan_to_num(pdf["v"].to_numpy(dtype=float))
@@ -236,16 +214,16 @@ def _solve_group(pdf: pd.DataFrame, p: int, rcond: float) -> pd.DataFrame:
         gram[j, i] = v[cells]
     # centre the indicator columns: subtract n * share_a * share_b
     lv = np.array([t.startswith("c") for t in terms], dtype=bool)
-    if lv.any():
-        share = np.where(lv, np.diag(gram) / n, 0.0)
-        gram -= n * np.outer(share, share)
+    share = np.where(lv, np.diag(gram) / n, 0.0)
+    gram -= n * np.outer(share, share)
     scale_diag = np.sqrt(np.clip(np.diag(gram), 0.0, None))
     scale = np.where(scale_diag > 0, 1.0 / np.where(scale_diag > 0, scale_diag, 1.0), 0.0)
     beta = np.zeros(m)
     if m:
         sol, *_ = np.linalg.lstsq(gram * np.outer(scale, scale), rhs * scale, rcond=rcond)
         beta = sol * scale
-    rows = []
+    means = np.array([facts[t] for t in terms[:p]] + list(share[p:]))
+    rows = [(g, "b0", None, None, float(facts["y"] - beta @ means))]
     for t, b in zip(terms, beta):
         if t.startswith("n"):
             rows.append((g, t, None, None, float(b)))

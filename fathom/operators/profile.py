@@ -8,7 +8,7 @@ epoch seconds; text columns get null ranges.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.values import as_number, is_finite, kind_of
@@ -130,8 +130,15 @@ def histogram(df: DataFrame, column: str, bins: int = 20) -> DataFrame:
             .groupBy("bin", "lower", "upper").agg(F.count(F.lit(1)).alias("n")))
 
 
-def top_strings(df: DataFrame, column: str, limit: int = 20) -> DataFrame:
-    """The most frequent values of a text column, for a bar chart (a top-k report)."""
-    return (df.filter(F.col(column).isNotNull()).groupBy(column)
-            .agg(F.count(F.lit(1)).alias("n"))
-            .orderBy(F.desc("n"), F.asc(column)).limit(limit))
+def top_values(df: DataFrame, columns: list[str], group_col: str, limit: int = 20) -> DataFrame:
+    """The most frequent values of text columns in each group, for bar charts.
+
+    Ties rank by value in code point order.  Rows are counted before they are
+    ranked, so a large group costs no more than its distinct values.
+    """
+    pairs = F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("value")) for c in columns]))
+    counts = (df.select(group_col, pairs.alias("p")).select(group_col, "p.*").filter("value is not null")
+              .groupBy(group_col, "column_name", "value").agg(F.count("*").alias("n")))
+    order = Window.partitionBy(group_col, "column_name").orderBy(F.desc("n"), "value")
+    return (counts.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= limit)
+            .select(group_col, "column_name", "rank", "value", "n"))

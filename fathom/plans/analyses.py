@@ -13,14 +13,15 @@ from pyspark.sql import functions as F
 
 from ..functions.playbook import run_order
 from ..operators import charts, cleaning, models
-from ..session import checkpoint_dir, new_run_dir
+from ..session import new_run_dir
 from ..sources import uploads as up
 from ..sources.steps import (
     STEP_FOLDERS, append_lineage, append_lineage_frame, lineage_frame, lineage_row, step_path, write_step,
 )
 from .lineage import lineage_records
-from .measurements import IDS, MEASURES, samples
+from .measurements import IDS, MEASURES, samples, shared_cleaned_samples
 from .requests import chosen_requests, playbooks, steps_of, valid_requests
+from .services import job_outcomes
 from .uploads import raw_lines, write_datasets
 
 SAMPLE_DATABASE = "fathom"
@@ -76,7 +77,7 @@ def classification_step(spark: SparkSession, data_dir: str, algorithm=False, col
                         root: str | None = None) -> DataFrame:
     """The classification step over cleaned samples, stored at classified-3."""
     root = root or new_run_dir(spark, "classification_step")
-    cleaned = cleaning.clean_rows(samples(spark, data_dir))
+    cleaned = shared_cleaned_samples(spark, data_dir)
     out = model_step(cleaned, _job(3, "classification", 2, algorithm, column), root,
                      SAMPLE_DATABASE, SAMPLE_ANALYSIS)
     target = [c for c in out.columns if c.lower() == column.lower()][0]
@@ -87,7 +88,7 @@ def regression_step(spark: SparkSession, data_dir: str, algorithm=False, column:
                     root: str | None = None) -> DataFrame:
     """The regression step over cleaned samples, stored at regressed-3."""
     root = root or new_run_dir(spark, "regression_step")
-    cleaned = cleaning.clean_rows(samples(spark, data_dir))
+    cleaned = shared_cleaned_samples(spark, data_dir)
     out = model_step(cleaned, _job(3, "regression", 2, algorithm, column), root,
                      SAMPLE_DATABASE, SAMPLE_ANALYSIS)
     target = [c for c in out.columns if c.lower() == column.lower()][0]
@@ -98,7 +99,7 @@ def clustering_step(spark: SparkSession, data_dir: str, algorithm=False, column:
                     root: str | None = None) -> DataFrame:
     """The clustering step over the cleaned measurements, stored at clustered-3."""
     root = root or new_run_dir(spark, "clustering_step")
-    cleaned = cleaning.clean_rows(samples(spark, data_dir))
+    cleaned = shared_cleaned_samples(spark, data_dir)
     carried = [c for c in cleaned.columns if c.lower() == column.lower()]
     if not carried:
         raise KeyError(f"column {column!r} not found")
@@ -129,8 +130,7 @@ def sample_chain(spark: SparkSession, data_dir: str, root: str | None = None) ->
 def sample_fanout(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """One cleaned table feeding a classification (step 3) and a regression (step 5) branch."""
     root = root or new_run_dir(spark, "sample_fanout")
-    checkpoint_dir(spark)
-    cleaned = cleaning.clean_rows(samples(spark, data_dir)).checkpoint(eager=True)
+    cleaned = shared_cleaned_samples(spark, data_dir)
     cls = model_step(cleaned, _job(3, "classification", 2, "decision tree classifier", "quality"),
                      root, SAMPLE_DATABASE, SAMPLE_ANALYSIS)
     reg = model_step(cleaned, _job(5, "regression", 2, "linear regression", "yield_kg"),
@@ -239,3 +239,35 @@ def progress(spark: SparkSession, data_dir: str) -> DataFrame:
     return per.join(records, on=["database_id", "analysis_id"], how="left").select(
         "database_id", "analysis_id", "request_id", "n_steps", "n_done",
         (F.col("n_done") == F.col("n_steps")).alias("complete"), "last_inserted_at")
+
+
+def _current_outputs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Steps of current requests that store a dataset."""
+    return steps_of(chosen_requests(valid_requests(playbooks(spark, data_dir)))).filter("output_path is not null")
+
+
+def _stored_at(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each recorded dataset was last stored."""
+    return (lineage_records(spark, data_dir).filter("minio_path is not null")
+            .groupBy(F.col("minio_path").alias("output_path")).agg(F.max("inserted_at").alias("stored_at")))
+
+
+def stale_outputs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored datasets with a file of their analysis uploaded or replaced since."""
+    files = up.current_uploads(raw_lines(spark, data_dir)).select(
+        F.regexp_extract("object_key", "^([^/]+)/", 1).alias("database_id"),
+        F.regexp_extract("object_key", "^[^/]+/analysis-([^/]+)/raw/", 1).alias("analysis_id"), "uploaded_at")
+    return (_current_outputs(spark, data_dir).join(_stored_at(spark, data_dir), "output_path")
+            .join(files, ["database_id", "analysis_id"]).filter("uploaded_at > stored_at")
+            .groupBy("output_path", "title", "stored_at")
+            .agg(F.count("*").alias("n_newer_files"), F.max("uploaded_at").alias("newest_upload_at")))
+
+
+def outcome_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Steps reported as succeeded without a recorded dataset, and recorded ones never reported as succeeded."""
+    return (_current_outputs(spark, data_dir)
+            .join(job_outcomes(spark, data_dir).select("job_id", "outcome"), "job_id", "left")
+            .join(_stored_at(spark, data_dir), "output_path", "left")
+            .withColumns({"outcome": F.coalesce("outcome", F.lit("none")), "stored": F.col("stored_at").isNotNull()})
+            .filter(F.col("stored") != (F.col("outcome") == "succeeded"))
+            .select("database_id", "analysis_id", "step", "title", "job_id", "output_path", "outcome", "stored"))

@@ -46,7 +46,7 @@ def cleaned_samples(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def shared_cleaned_samples(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cleaned samples materialized once (reliable checkpoint) for several fits."""
+    """Cleaned samples computed once: a fit reads its rows several times."""
     checkpoint_dir(spark)
     return cleaned_samples(spark, data_dir).checkpoint(eager=True)
 
@@ -101,6 +101,11 @@ def features_of_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.select(*IDS, "quality", vector_to_array("features").alias("features"))
 
 
+def vessel_and_site_charts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bar charts of each cleaned dataset's text columns: the 20 most frequent values."""
+    return profile.top_values(cleaned_samples(spark, data_dir), ["vessel", "vessel_class", "site"], "dataset")
+
+
 # --- classification ----------------------------------------------------------
 
 def quality_predictions(cleaned: DataFrame, algorithm=None) -> DataFrame:
@@ -109,31 +114,31 @@ def quality_predictions(cleaned: DataFrame, algorithm=None) -> DataFrame:
 
 
 def classify_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quality_predictions(cleaned_samples(spark, data_dir), "logistic regression")
+    return quality_predictions(shared_cleaned_samples(spark, data_dir), "logistic regression")
 
 
 def classify_decision_tree(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quality_predictions(cleaned_samples(spark, data_dir), "decision tree classifier")
+    return quality_predictions(shared_cleaned_samples(spark, data_dir), "decision tree classifier")
 
 
 def classify_random_forest(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quality_predictions(cleaned_samples(spark, data_dir), "random forest classifier")
+    return quality_predictions(shared_cleaned_samples(spark, data_dir), "random forest classifier")
 
 
 def classify_gbt(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quality_predictions(cleaned_samples(spark, data_dir), "gradient-boosted tree classifier")
+    return quality_predictions(shared_cleaned_samples(spark, data_dir), "gradient-boosted tree classifier")
 
 
 def classify_mlp(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quality_predictions(cleaned_samples(spark, data_dir), "multilayer perceptron classifier")
+    return quality_predictions(shared_cleaned_samples(spark, data_dir), "multilayer perceptron classifier")
 
 
 def classify_linear_svm(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quality_predictions(cleaned_samples(spark, data_dir), "linear support vector machine")
+    return quality_predictions(shared_cleaned_samples(spark, data_dir), "linear support vector machine")
 
 
 def classify_kernel_svm(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quality_predictions(cleaned_samples(spark, data_dir), "support vector machine")
+    return quality_predictions(shared_cleaned_samples(spark, data_dir), "support vector machine")
 
 
 def quality_confusion(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -161,23 +166,23 @@ def yield_predictions(cleaned: DataFrame, algorithm=None, **kw) -> DataFrame:
 
 
 def regress_linear(spark: SparkSession, data_dir: str) -> DataFrame:
-    return yield_predictions(cleaned_samples(spark, data_dir), "linear regression")
+    return yield_predictions(shared_cleaned_samples(spark, data_dir), "linear regression")
 
 
 def regress_glm(spark: SparkSession, data_dir: str) -> DataFrame:
-    return yield_predictions(cleaned_samples(spark, data_dir), "generalized linear regression")
+    return yield_predictions(shared_cleaned_samples(spark, data_dir), "generalized linear regression")
 
 
 def regress_decision_tree(spark: SparkSession, data_dir: str) -> DataFrame:
-    return yield_predictions(cleaned_samples(spark, data_dir), "decision tree regression")
+    return yield_predictions(shared_cleaned_samples(spark, data_dir), "decision tree regression")
 
 
 def regress_random_forest(spark: SparkSession, data_dir: str) -> DataFrame:
-    return yield_predictions(cleaned_samples(spark, data_dir), "random forest regression")
+    return yield_predictions(shared_cleaned_samples(spark, data_dir), "random forest regression")
 
 
 def regress_gbt(spark: SparkSession, data_dir: str) -> DataFrame:
-    return yield_predictions(cleaned_samples(spark, data_dir), "gradient-boosted tree regression")
+    return yield_predictions(shared_cleaned_samples(spark, data_dir), "gradient-boosted tree regression")
 
 
 def yield_residuals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -200,7 +205,7 @@ def compare_regressors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def per_dataset_yield_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """One least-squares yield model per loaded dataset, all fitted in one job."""
-    res = models.regress(cleaned_samples(spark, data_dir), "yield_kg", "linear regression",
+    res = models.regress(shared_cleaned_samples(spark, data_dir), "yield_kg", "linear regression",
                          exclude=["sample_id"], group_col="dataset")
     return res.predictions.select("dataset", "sample_id", "yield_kg", F.col("prediction").cast("double"))
 
@@ -210,7 +215,7 @@ SCORING_CUTOFF = "2026-05-01 00:00:00"
 
 def batch_score(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Fit yield on records before May 2026, store the model, score the later records."""
-    cleaned = cleaned_samples(spark, data_dir)
+    cleaned = shared_cleaned_samples(spark, data_dir)
     cutoff = F.to_timestamp(F.lit(SCORING_CUTOFF))
     train = cleaned.filter(F.col("collected_at") < cutoff)
     score = cleaned.filter(F.col("collected_at") >= cutoff)
@@ -230,12 +235,12 @@ def vessel_class_clusters(cleaned: DataFrame, algorithm=None, column: str = "ves
 
 def cluster_kmeans(spark: SparkSession, data_dir: str) -> DataFrame:
     """k-means on the measurements, k = number of vessel classes, class carried through."""
-    return vessel_class_clusters(cleaned_samples(spark, data_dir))
+    return vessel_class_clusters(shared_cleaned_samples(spark, data_dir))
 
 
 def cluster_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Size and feature means per cluster of the k-means step."""
-    cleaned = cleaned_samples(spark, data_dir)
+    cleaned = shared_cleaned_samples(spark, data_dir)
     res = models.cluster(cleaned.select(*IDS, "vessel_class", *MEASURES), "vessel_class", features=MEASURES)
     return charts.cluster_means(res.predictions, "prediction", MEASURES)
 
