@@ -11,6 +11,7 @@ from fathom.session import checkpoint_dir, new_run_dir, read_table
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The documents table; whole texts go to Python in small batches, so that long ones fit in memory."""
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "1000")
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(4 << 20))
     return read_table(spark, data_dir, "documents")
 
 
