@@ -163,8 +163,10 @@ def fit_least_squares(df: DataFrame, target: str, numeric_cols: list[str],
         moments = moments.unionByName(part)
     # a written-out table of coefficients, so that later joins don't fit again
     checkpoint_dir(df.sparkSession)
-    coefs = moments.groupBy(_G).applyInPandas(
-        lambda pdf: _solve_group(pdf, p, rcond), schema=_COEF_SCHEMA).checkpoint()
+    solved = moments.groupBy(_G).applyInPandas(
+        lambda pdf: _solve_group(pdf, p, rcond), schema=_COEF_SCHEMA).persist(StorageLevel.MEMORY_AND_DISK)
+    coefs = solved.checkpoint()  # of persisted rows, or each system would be solved twice
+    solved.unpersist()
     centred.unpersist()
     means.unpersist()
 
