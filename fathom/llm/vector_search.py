@@ -30,6 +30,7 @@ SAMPLE = 20_000
 LISTS = 32
 PROBES = 26  # vectors that hardly cluster need most lists
 COLUMNS = 16  # compared at a time
+PROMISING = 8  # times k candidates are read whole for the first bound
 DOUBT = 2.1  # how much a partial distance has to exceed the bound, in the test's deviations
 
 
@@ -39,23 +40,34 @@ def rotation(size: int) -> np.ndarray:
     return q * np.sign(np.diag(r))
 
 
-def nearest(query: np.ndarray, rotated: np.ndarray, k: int) -> np.ndarray:
-    """Positions of the vectors that may be among the k nearest of ``query``, both rotated."""
-    size = len(query)
-    left, distance = np.arange(len(rotated)), np.zeros(len(rotated))
-    bound = np.inf
+def nearest(queries: np.ndarray, rotated: np.ndarray, k: int) -> np.ndarray:
+    """Which vectors (columns) may be among the k nearest of which queries (rows), all of them rotated.
+
+    A vector that every query has given up is not read in later blocks of columns.
+    """
+    size = queries.shape[1]
+    if len(rotated) <= k:
+        return np.ones((len(queries), len(rotated)), bool)
+    left, bound = np.arange(len(rotated)), np.empty((0, 1))
+    distance = np.zeros((len(queries), len(rotated)))  # infinite once a query has given a vector up
     for start in range(0, size, COLUMNS):
         end = min(start + COLUMNS, size)
-        part = rotated[left, start:end] - query[start:end]
-        distance = distance + np.einsum("ij,ij->i", part, part)
-        if len(left) <= k or end == size:
-            continue
+        part, asked = rotated[left, start:end], queries[:, start:end]
+        distance -= 2 * asked @ part.T
+        distance += (part ** 2).sum(axis=1)
+        distance += (asked ** 2).sum(axis=1)[:, None]
         if start == 0:  # the most promising candidates give the bound
-            first = left[np.argpartition(distance, k - 1)[:k]]
-            bound = ((rotated[first] - query) ** 2).sum(axis=1).max()
-        likely = distance * (size / end) <= bound * (1 + DOUBT / np.sqrt(end)) ** 2
-        left, distance = left[likely], distance[likely]
-    return left
+            first = np.argpartition(distance, min(PROMISING * k, len(left)) - 1, axis=1)[:, :PROMISING * k]
+            exact = np.stack([((rotated[f] - q) ** 2).sum(axis=1) for f, q in zip(first, queries)])
+            bound = np.partition(exact, k - 1, axis=1)[:, k - 1:k] + 1e-9
+        if end < size:
+            distance[distance > bound * (1 + DOUBT / np.sqrt(end)) ** 2 * (end / size)] = np.inf
+            kept = np.isfinite(distance).any(axis=0)
+            if not kept.all():
+                left, distance = left[kept], distance[:, kept]
+    held = np.zeros((len(queries), len(rotated)), bool)
+    held[:, left] = distance <= bound
+    return held
 
 
 def fit_centroids(vectors: DataFrame, lists: int, seed: int = 5) -> np.ndarray:
@@ -103,11 +115,11 @@ def nearest_vectors(queries: DataFrame, candidates: DataFrame, k: int, lists: in
         rest = np.sqrt(np.maximum(level - (exact ** 2).sum(axis=1), 0))
         rotated = np.column_stack([exact, rest]) @ turn
         turned = np.column_stack([wanted, np.zeros(len(wanted))]) @ turn
+        # the distance between a query and vectors of one length orders them as the inner product does
+        held = nearest(turned, rotated, k + 1)
         out = []
         for n, q in enumerate(asked.tolist()):
-            # the distance between a query and vectors of one length orders them as the inner product does
-            left = nearest(turned[n], rotated, k + 1)
-            left = left[found[left] != q]
+            left = np.flatnonzero(held[n] & (found != q))
             scores = exact[left] @ wanted[n]
             order = np.lexsort((found[left], -scores))[:k]
             out += [(q, int(found[left[i]]), float(scores[i])) for i in order]
