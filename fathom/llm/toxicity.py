@@ -62,7 +62,7 @@ class WordKinds(dict):
     def __missing__(self, word: str) -> int:
         known = word in self.learned or any(word[:n] + "*" in self.learned for n in BEGINNINGS if len(word) > n)
         kind = (word in INSULTS) + 2 * known + 4 * (word in SECOND_PERSON)
-        if len(self) > 300_000:
+        if len(self) > 50_000:
             self.clear()
         self[word] = kind
         return kind
