@@ -20,7 +20,7 @@ import heapq
 import json
 import os
 import struct
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -125,24 +125,38 @@ def load_vocabulary(path: str) -> str:
         return f.read()
 
 
+def encoder(pairs: BytePairs) -> Callable[[str | None], bytes]:
+    """A function that gives the packed ids of a text."""
+    packed = PackedWords(pairs)
+    words = regex.compile(WORDS)
+    special = {s: struct.pack("<I", i) for s, i in pairs.special.items()}
+    cut = regex.compile("(" + "|".join(map(regex.escape, sorted(special, key=len, reverse=True))) + ")")
+
+    def encode(text: str | None) -> bytes:
+        if not text:
+            return b""
+        pieces = cut.split(text) if special else [text]
+        return b"".join(special[p] if p in special else b"".join(map(packed.__getitem__, words.findall(p)))
+                        for p in pieces)
+
+    return encode
+
+
+def decoder(pairs: BytePairs) -> Callable[[bytes | None], str]:
+    """A function that gives the text of packed ids; bytes that aren't valid UTF-8 become U+FFFD."""
+    def decode(ids: bytes | None) -> str:
+        found = np.frombuffer(ids or b"", "<u4").tolist()
+        return b"".join(map(pairs.pieces.__getitem__, found)).decode("utf-8", "replace")
+
+    return decode
+
+
 def encoded(text: Column, vocabulary: str) -> Column:
     """Packed ids of ``text``."""
 
     @F.pandas_udf("binary")
     def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        pairs = BytePairs(vocabulary)
-        packed = PackedWords(pairs)
-        words = regex.compile(WORDS)
-        special = {s: struct.pack("<I", i) for s, i in pairs.special.items()}
-        cut = regex.compile("(" + "|".join(map(regex.escape, sorted(special, key=len, reverse=True))) + ")")
-
-        def ids(one: str | None) -> bytes:
-            if not one:
-                return b""
-            pieces = cut.split(one) if special else [one]
-            return b"".join(special[p] if p in special else b"".join(map(packed.__getitem__, words.findall(p)))
-                            for p in pieces)
-
+        ids = encoder(BytePairs(vocabulary))
         for batch in batches:
             yield pd.Series([ids(one) for one in batch], dtype=object)
 
@@ -151,24 +165,42 @@ def encoded(text: Column, vocabulary: str) -> Column:
 
 
 def decoded(ids: Column, vocabulary: str) -> Column:
-    """The text of packed ids; bytes that aren't valid UTF-8 become U+FFFD."""
+    """The text of packed ids."""
 
     @F.pandas_udf("string")
     def decode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        piece = BytePairs(vocabulary).pieces.__getitem__
+        text = decoder(BytePairs(vocabulary))
         for batch in batches:
-            yield pd.Series([b"".join(map(piece, np.frombuffer(one or b"", "<u4").tolist())).decode("utf-8", "replace")
-                             for one in batch], dtype=object)
+            yield pd.Series([text(one) for one in batch], dtype=object)
 
     return decode.asNondeterministic()(ids)
 
 
+def round_trip(text: Column, vocabulary: str) -> Column:
+    """Packed ids of ``text`` and the text decoded from them, as (ids, decoded).
+
+    Both are made by one Python process a task, which needs half the memory of two
+    columns that are encoded and decoded one after the other.
+    """
+
+    @F.pandas_udf("ids binary, decoded string")
+    def both(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        pairs = BytePairs(vocabulary)
+        encode, decode = encoder(pairs), decoder(pairs)
+        for batch in batches:
+            ids = [encode(one) for one in batch]
+            yield pd.DataFrame({"ids": pd.Series(ids, dtype=object),
+                                "decoded": pd.Series(map(decode, ids), dtype=object)})
+
+    return both.asNondeterministic()(text)
+
+
 def token_digests(docs: DataFrame, vocabulary: str) -> DataFrame:
     """Per document: number of tokens, digest of its ids, digest of the text decoded from them."""
-    return (docs.select("doc_id", encoded(F.col("text"), vocabulary).alias("ids"))
-            .select("doc_id", "ids", decoded(F.col("ids"), vocabulary).alias("decoded"))
-            .select("doc_id", (F.length("ids") / 4).cast("long").alias("n_tokens"),
-                    F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256")))
+    return (docs.select("doc_id", round_trip(F.col("text"), vocabulary).alias("made"))
+            .select("doc_id", (F.length("made.ids") / 4).cast("long").alias("n_tokens"),
+                    F.sha2("made.ids", 256).alias("ids_sha256"),
+                    F.sha2("made.decoded", 256).alias("decoded_sha256")))
 
 
 def document_tokens(spark: SparkSession, sf_dir: str) -> DataFrame:
