@@ -47,10 +47,10 @@ def mixed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Packed token ids of each document, and whether they decode to its text."""
     vocabulary = bpe.load_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    return (docs.withColumn("tokens", bpe.encoded(F.col("text"), vocabulary))
-            .withColumn("decoded", bpe.decoded(F.col("tokens"), vocabulary))
-            .select("doc_id", "lang", "source", "tokens", (F.length("tokens") / 4).cast("long").alias("n_tokens"),
-                    (F.col("decoded") == F.coalesce("text", F.lit(""))).alias("restored")))
+    return (docs.withColumn("made", bpe.round_trip(F.col("text"), vocabulary))
+            .select("doc_id", "lang", "source", F.col("made.ids").alias("tokens"),
+                    (F.length("made.ids") / 4).cast("long").alias("n_tokens"),
+                    (F.col("made.decoded") == F.coalesce("text", F.lit(""))).alias("restored")))
 
 
 STAGES = [
