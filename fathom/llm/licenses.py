@@ -1,22 +1,25 @@
 """License notices in texts, found by conditional compression.
 
-Lines with a cue word are grouped into blocks.  Each block is compressed alone and
-then with every license template as a raw zstandard dictionary; the more of the
-template's wording a block repeats, the smaller it gets.  The templates with the
-largest reductions are confirmed by the exact differences in wording: a template is
-reported if most of its words stand in the block in the same order, with the words
-that are missing and those that were put between.
+The words around each cue word are cut into overlapping pieces that hold any notice of a
+template's length whole, however its lines wrap.  Each piece is compressed alone and then
+with the license template as a raw zstandard dictionary.  The template is compared
+with the piece word by word if that saves a good part of what it saves on the template
+itself; templates of a few words, which hardly save anything, are always compared.  A notice is reported if most of the template's words stand there in the same
+order, with the words that are missing and those that were put between.  Of templates
+that claim the same words, the one that explains most of them is reported.
 
 Defined results for odd rows: null and empty texts and texts without a cue word give
-no rows; equal rows give equal rows; a block near no template gives no row.
+no rows; equal rows give equal rows; words near no template give no row.
 """
 
 from __future__ import annotations
 
 import re
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
-from difflib import SequenceMatcher
+from dataclasses import dataclass
 
+import numpy as np
 import pandas as pd
 import zstandard
 from pyspark.sql import DataFrame, SparkSession
@@ -48,42 +51,61 @@ TEMPLATES = {
     "CC-BY-4.0": "This work is licensed under a Creative Commons Attribution 4.0 International License.",
     "all rights reserved": "All rights reserved.",
 }
-CUES = r"(?i)licen[sc]e|copyright|rights reserved|hereby granted|free software|creative commons"
+CUES = r"(?i)licen[sc]e|copyright|rights\W+reserved|hereby\W+granted|free\W+software|creative\W+commons"
 WORD = re.compile(r"[\w.+-]*\w")
-SENTENCE = re.compile(r"(?<=[.!?])\s+(?=[A-Z])")
-LEAST_REDUCTION = 0.25
+SHORT = 20  # templates of fewer words are not compressed
+LEAST_SAVED = 0.25  # of the bytes that a template saves on itself
 CANDIDATES = 3
-LEAST_WORDING = 0.85  # share of the template's words that have to stand in the block
-
-
-def blocks(text: str) -> Iterator[tuple[int, list[str]]]:
-    """(first line, candidates) of each run of lines with cue words.
-
-    Candidates are the sentences with a cue word, for short notices, and the whole
-    run with the lines that a long notice wraps into.
-    """
-    lines = text.split("\n")
-    cued = [i for i, line in enumerate(lines) if re.search(CUES, line)]
-    start = None
-    for i, at in enumerate(cued):
-        start = at if start is None else start
-        if i + 1 == len(cued) or cued[i + 1] > at + 2:
-            sentences = [s for line in lines[start:at + 1] for s in SENTENCE.split(line) if re.search(CUES, s)]
-            yield start, list(dict.fromkeys([*sentences, "\n".join(lines[start:at + 3])]))
-            start = None
+LEAST_WORDING = 0.85  # share of the template's words that have to stand in the text
+MISSING = 7  # a missing word counts as much as so many added ones: 1 / (1 - LEAST_WORDING), rounded up
+
 
+@dataclass
+class Notice:
+    """A template's words found in a text, by their positions."""
 
-def wording(template: list[str], block: list[str]) -> tuple[float, list[str]]:
-    """Share of the template's words found in order, and the differences: -missing and +added words."""
-    parts = [m for m in SequenceMatcher(None, template, block, autojunk=False).get_matching_blocks() if m.size]
-    if not parts:
-        return 0.0, []
-    found, told = sum(m.size for m in parts), [f"-{w}" for w in template[:parts[0].a]]
-    for one, other in zip(parts, parts[1:]):
-        told += [f"-{w}" for w in template[one.a + one.size:other.a]]
-        told += [f"+{w}" for w in block[one.b + one.size:other.b]]
-    told += [f"-{w}" for w in template[parts[-1].a + parts[-1].size:]]
-    return found / len(template), told
+    license: str
+    at: list[int]
+    wording: float
+    differences: list[str]  # -missing and +added words
+
+
+def pieces(cued: list[int], count: int, span: int) -> Iterator[tuple[int, int]]:
+    """(start, end) of pieces that hold every run of ``span`` words with a cue word whole."""
+    start = end = None
+    for at in [*cued, None]:
+        if start is not None and (at is None or at - span > end):
+            yield from ((i, min(i + 2 * span, end)) for i in range(start, max(end - span, start + 1), span))
+            start = None
+        if at is not None:
+            start, end = max(at - span, 0) if start is None else start, min(at + span, count)
+
+
+def aligned(template: list[str], words: list[str]) -> tuple[list[int], list[str]]:
+    """Positions of the template's words where they stand with the fewest differences, and the differences."""
+    number = {w: i for i, w in enumerate(dict.fromkeys(template))}
+    text = np.array([number.get(w, -1) for w in words])
+    steps = np.arange(len(words) + 1)
+    # cost[i, j]: of the template's first i words in the text before word j, from any start
+    cost = np.zeros((len(template) + 1, len(words) + 1), np.int64)
+    for i, word in enumerate(template):
+        cost[i + 1] = cost[i] + MISSING
+        same = np.flatnonzero(text == number[word])
+        cost[i + 1, same + 1] = np.minimum(cost[i + 1, same + 1], cost[i, same])
+        cost[i + 1] = np.minimum.accumulate(cost[i + 1] - steps) + steps
+    i, j = len(template), int(cost[-1].argmin())
+    at, told = [], []
+    while i:
+        if j and template[i - 1] == words[j - 1] and cost[i, j] == cost[i - 1, j - 1]:
+            i, j = i - 1, j - 1
+            at.append(j)
+        elif cost[i, j] == cost[i - 1, j] + MISSING:
+            i -= 1
+            told.append(f"-{template[i]}")
+        else:
+            j -= 1
+            told.append(f"+{words[j]}")
+    return at[::-1], told[::-1]
 
 
 class Scanner:
@@ -91,28 +113,60 @@ class Scanner:
 
     def __init__(self, templates: dict[str, str]):
         self.plain = zstandard.ZstdCompressor(level=3)
-        self.given = {}
-        for name, text in templates.items():
-            data = zstandard.ZstdCompressionDict(text.encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
-            self.given[name] = zstandard.ZstdCompressor(level=3, dict_data=data)
         self.words = {name: WORD.findall(text.lower()) for name, text in templates.items()}
+        self.given, self.own = {}, {}
+        self.spans: dict[int, list[str]] = {}  # templates by the longest run of words that a notice takes
+        for name, words in self.words.items():
+            data = " ".join(words).encode()
+            given = zstandard.ZstdCompressionDict(data, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
+            self.given[name] = zstandard.ZstdCompressor(level=3, dict_data=given)
+            self.own[name] = len(self.plain.compress(data)) - len(self.given[name].compress(data))
+            self.spans.setdefault(1 << (2 * len(words) - 1).bit_length(), []).append(name)
+
+    def notices(self, name: str, words: list[str], first: int) -> Iterator[Notice]:
+        """Every notice of one template among the words, of which the first stands at ``first``."""
+        template, left = self.words[name], [(0, len(words))]
+        while left:
+            start, end = left.pop()
+            if end - start < LEAST_WORDING * len(template):
+                continue
+            at, differences = aligned(template, words[start:end])
+            if len(at) >= LEAST_WORDING * len(template) and len(differences) <= len(template):
+                yield Notice(name, [first + start + i for i in at], len(at) / len(template), differences)
+                left += [(start, start + at[0]), (start + at[-1] + 1, end)]
+
+    def candidates(self, words: list[str], cued: list[int]) -> Iterator[Notice]:
+        """Notices of all templates, also where they claim the same words."""
+        for span, names in self.spans.items():
+            for start, end in pieces(cued, len(words), span):
+                piece = words[start:end]
+                present, data = set(piece), " ".join(piece).encode()
+                alone = len(self.plain.compress(data))
+                saved = {n: (alone - len(self.given[n].compress(data))) / self.own[n]
+                         for n in names if len(self.words[n]) >= SHORT}
+                ranked = sorted((n for n in saved if saved[n] >= LEAST_SAVED), key=lambda n: (-saved[n], n))
+                for name in [*(n for n in names if n not in saved), *ranked[:CANDIDATES]]:
+                    if sum(w in present for w in self.words[name]) >= LEAST_WORDING * len(self.words[name]):
+                        yield from self.notices(name, piece, start)
 
     def scan(self, text: str) -> Iterator[tuple[int, str, float, float, list[str]]]:
         """(line, license, reduction, wording, differences) of every confirmed notice."""
-        for line, candidates in blocks(text):
-            best: dict[str, tuple[float, float, list[str]]] = {}
-            for block in candidates:
-                data = block.encode()
-                alone = len(self.plain.compress(data))
-                saved = {n: 1 - len(c.compress(data)) / alone for n, c in self.given.items()}
-                ranked = sorted((n for n in saved if saved[n] >= LEAST_REDUCTION), key=lambda n: (-saved[n], n))
-                words = WORD.findall(block.lower())
-                for name in ranked[:CANDIDATES]:
-                    share, differences = wording(self.words[name], words)
-                    if share >= LEAST_WORDING and len(differences) <= len(self.words[name]):
-                        best[name] = max(best.get(name, (0.0, 0.0, [])), (saved[name], share, differences))
-            for name, found in sorted(best.items()):
-                yield line, name, *found
+        found = list(WORD.finditer(text))
+        words, starts = [m[0].lower() for m in found], [m.start() for m in found]
+        cued = sorted({max(bisect_right(starts, m.start()) - 1, 0) for m in re.finditer(CUES, text)})
+        breaks = [m.start() for m in re.finditer("\n", text)]
+        taken: set[int] = set()
+        kept = []
+        for notice in sorted(self.candidates(words, cued),
+                             key=lambda n: (len(n.differences) - len(n.at), n.at[0], n.license)):
+            if 2 * len(taken.intersection(notice.at)) <= len(notice.at):
+                taken.update(notice.at)
+                kept.append(notice)
+        for notice in sorted(kept, key=lambda n: (n.at[0], n.license)):
+            data = " ".join(words[notice.at[0]:notice.at[-1] + 1]).encode()
+            reduction = 1 - len(self.given[notice.license].compress(data)) / len(self.plain.compress(data))
+            yield (bisect_left(breaks, starts[notice.at[0]]), notice.license, reduction, notice.wording,
+                   notice.differences)
 
 
 def find_licenses(docs: DataFrame, templates: dict[str, str] = TEMPLATES, id_col: str = "doc_id",

@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import textwrap
+
+import pytest
+
 from fathom.llm.licenses import TEMPLATES, find_licenses
 
 SCHEMA = "doc_id long, text string, license string"
@@ -34,3 +38,39 @@ def test_every_template_is_found_as_itself(spark):
     for r in find_licenses(df).filter("wording = 1").collect():
         best.setdefault(r["doc_id"], set()).add(r["license"])
     assert all(name in best[i] for i, name in enumerate(TEMPLATES))
+
+
+@pytest.mark.parametrize("width", [40, 78])
+@pytest.mark.parametrize("mark", ["", "# ", " * "])
+def test_finds_long_notices_in_wrapped_lines(spark, width, mark):
+    names = ["MIT (full)", "Apache-2.0 (header)", "GPL-3.0 (header)"]
+    wrap = textwrap.TextWrapper(width, initial_indent=mark, subsequent_indent=mark, break_long_words=False,
+                                break_on_hyphens=False)
+    rows = [(i, FILLER * 3 + wrap.fill(TEMPLATES[n]) + "\n" + FILLER) for i, n in enumerate(names)]
+    got = find_licenses(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r["doc_id"], r["line"], r["license"], r["wording"]) for r in got) == [
+        (i, 3, n, 1.0) for i, n in enumerate(names)]
+
+
+def test_finds_every_notice_of_a_text(spark):
+    text = "\n".join([TEMPLATES["MIT (full)"], FILLER + TEMPLATES["MIT"], TEMPLATES["MIT (full)"]])
+    got = find_licenses(spark.createDataFrame([(1, text)], "doc_id long, text string")).collect()
+    assert [(r["line"], r["license"]) for r in got] == [(0, "MIT (full)"), (2, "MIT"), (3, "MIT (full)")]
+
+
+def test_finds_the_apache_header_as_files_carry_it(spark):
+    text = """\
+Licensed under the Apache License, Version 2.0 (the "License");
+you may not use this file except in compliance with the License.
+You may obtain a copy of the License at
+
+    http://www.apache.org/licenses/LICENSE-2.0
+
+Unless required by applicable law or agreed to in writing, software
+distributed under the License is distributed on an "AS IS" BASIS,
+WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied.
+See the License for the specific language governing permissions and
+limitations under the License.
+"""
+    got = find_licenses(spark.createDataFrame([(1, FILLER + text)], "doc_id long, text string")).collect()
+    assert [(r["line"], r["license"], r["wording"]) for r in got] == [(1, "Apache-2.0 (header)", 1.0)]
