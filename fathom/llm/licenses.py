@@ -55,7 +55,6 @@ CUES = r"(?i)licen[sc]e|copyright|rights\W+reserved|hereby\W+granted|free\W+soft
 WORD = re.compile(r"[\w.+-]*\w")
 SHORT = 20  # templates of fewer words are not compressed
 LEAST_SAVED = 0.25  # of the bytes that a template saves on itself
-CANDIDATES = 3
 LEAST_WORDING = 0.85  # share of the template's words that have to stand in the text
 MISSING = 7  # a missing word counts as much as so many added ones: 1 / (1 - LEAST_WORDING), rounded up
 
@@ -142,11 +141,12 @@ class Scanner:
                 piece = words[start:end]
                 present, data = set(piece), " ".join(piece).encode()
                 alone = len(self.plain.compress(data))
-                saved = {n: (alone - len(self.given[n].compress(data))) / self.own[n]
-                         for n in names if len(self.words[n]) >= SHORT}
-                ranked = sorted((n for n in saved if saved[n] >= LEAST_SAVED), key=lambda n: (-saved[n], n))
-                for name in [*(n for n in names if n not in saved), *ranked[:CANDIDATES]]:
-                    if sum(w in present for w in self.words[name]) >= LEAST_WORDING * len(self.words[name]):
+                for name in names:
+                    template = self.words[name]
+                    if sum(w in present for w in template) < LEAST_WORDING * len(template):
+                        continue
+                    if (len(template) < SHORT
+                            or alone - len(self.given[name].compress(data)) >= LEAST_SAVED * self.own[name]):
                         yield from self.notices(name, piece, start)
 
     def scan(self, text: str) -> Iterator[tuple[int, str, float, float, list[str]]]:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 import textwrap
 
 import pytest
@@ -74,3 +75,12 @@ limitations under the License.
 """
     got = find_licenses(spark.createDataFrame([(1, FILLER + text)], "doc_id long, text string")).collect()
     assert [(r["line"], r["license"], r["wording"]) for r in got] == [(1, "Apache-2.0 (header)", 1.0)]
+
+
+def test_finds_a_notice_after_many_copyright_lines(spark):
+    draw = random.Random(1)
+    names = ["".join(draw.choices("abcdefghijklmnopqrstuvwxyz", k=9)).title() for _ in range(160)]  # made up
+    lines = [f"Copyright (c) {draw.randrange(1980, 2026)} {a} {b}" for a, b in zip(names[::2], names[1::2])]
+    rows = [(n, "\n".join([*lines[:n], textwrap.fill(TEMPLATES["GPL-3.0 (header)"], 78)])) for n in (0, 20, 40, 80)]
+    got = find_licenses(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r["doc_id"], r["line"], r["license"]) for r in got) == [(n, n, "GPL-3.0 (header)") for n, _ in rows]
