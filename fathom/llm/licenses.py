@@ -6,7 +6,8 @@ with the license template as a raw zstandard dictionary.  The template is compar
 with the piece word by word if that saves a good part of what it saves on the template
 itself; templates of a few words, which hardly save anything, are always compared.  A notice is reported if most of the template's words stand there in the same
 order, with the words that are missing and those that were put between.  Of templates
-that claim the same words, the one that explains most of them is reported.
+that claim the same words, the one that explains most of them is reported.  A template
+whose version isn't the one in the text is ruled out.
 
 Defined results for odd rows: null and empty texts and texts without a cue word give
 no rows; equal rows give equal rows; words near no template give no row.
@@ -25,34 +26,13 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fathom.llm.license_texts import TEMPLATES
 from fathom.llm.tables import read_documents
 
-# Public license notices by SPDX identifier, as authors put them into files.
-TEMPLATES = {
-    "Apache-2.0": "Licensed under the Apache License, Version 2.0.",
-    "Apache-2.0 (header)": (
-        "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in "
-        "compliance with the License. You may obtain a copy of the License at "
-        "http://www.apache.org/licenses/LICENSE-2.0 Unless required by applicable law or agreed to in writing, "
-        "software distributed under the License is distributed on an \"AS IS\" BASIS, WITHOUT WARRANTIES OR "
-        "CONDITIONS OF ANY KIND, either express or implied."),
-    "MIT": "Released under the MIT License.",
-    "MIT (full)": (
-        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
-        "associated documentation files (the \"Software\"), to deal in the Software without restriction, including "
-        "without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell "
-        "copies of the Software, and to permit persons to whom the Software is furnished to do so"),
-    "GPL-3.0": "This work is licensed under the GNU General Public License, version 3.",
-    "GPL-3.0 (header)": (
-        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General "
-        "Public License as published by the Free Software Foundation, either version 3 of the License, or (at your "
-        "option) any later version."),
-    "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0.",
-    "CC-BY-4.0": "This work is licensed under a Creative Commons Attribution 4.0 International License.",
-    "all rights reserved": "All rights reserved.",
-}
-CUES = r"(?i)licen[sc]e|copyright|rights\W+reserved|hereby\W+granted|free\W+software|creative\W+commons"
+CUES = (r"(?i)licen[sc]e|copyright|rights\W+reserved|hereby\W+granted|free\W+software|creative\W+commons|gpl"
+        r"|permission\W+is\W+granted|public\W+domain")
 WORD = re.compile(r"[\w.+-]*\w")
+VERSION = re.compile(r"v?(\d+(?:\.\d+)*?)(?:\.0)*")
 SHORT = 20  # templates of fewer words are not compressed
 LEAST_SAVED = 0.25  # of the bytes that a template saves on itself
 LEAST_WORDING = 0.85  # share of the template's words that have to stand in the text
@@ -69,6 +49,12 @@ class Notice:
     differences: list[str]  # -missing and +added words
 
 
+def plain(word: str) -> str:
+    """A word in lower case; versions without what authors write or leave out: 3 for v3.0."""
+    version = VERSION.fullmatch(word.lower())
+    return version[1] if version else word.lower()
+
+
 def pieces(cued: list[int], count: int, span: int) -> Iterator[tuple[int, int]]:
     """(start, end) of pieces that hold every run of ``span`` words with a cue word whole."""
     start = end = None
@@ -112,7 +98,8 @@ class Scanner:
 
     def __init__(self, templates: dict[str, str]):
         self.plain = zstandard.ZstdCompressor(level=3)
-        self.words = {name: WORD.findall(text.lower()) for name, text in templates.items()}
+        self.words = {name: [plain(w) for w in WORD.findall(text)] for name, text in templates.items()}
+        self.versions = {name: {w for w in words if VERSION.fullmatch(w)} for name, words in self.words.items()}
         self.given, self.own = {}, {}
         self.spans: dict[int, list[str]] = {}  # templates by the longest run of words that a notice takes
         for name, words in self.words.items():
@@ -130,7 +117,8 @@ class Scanner:
             if end - start < LEAST_WORDING * len(template):
                 continue
             at, differences = aligned(template, words[start:end])
-            if len(at) >= LEAST_WORDING * len(template) and len(differences) <= len(template):
+            if (len(at) >= LEAST_WORDING * len(template) and len(differences) <= len(template)
+                    and self.versions[name] <= {words[start + i] for i in at}):
                 yield Notice(name, [first + start + i for i in at], len(at) / len(template), differences)
                 left += [(start, start + at[0]), (start + at[-1] + 1, end)]
 
@@ -152,7 +140,7 @@ class Scanner:
     def scan(self, text: str) -> Iterator[tuple[int, str, float, float, list[str]]]:
         """(line, license, reduction, wording, differences) of every confirmed notice."""
         found = list(WORD.finditer(text))
-        words, starts = [m[0].lower() for m in found], [m.start() for m in found]
+        words, starts = [plain(m[0]) for m in found], [m.start() for m in found]
         cued = sorted({max(bisect_right(starts, m.start()) - 1, 0) for m in re.finditer(CUES, text)})
         breaks = [m.start() for m in re.finditer("\n", text)]
         taken: set[int] = set()

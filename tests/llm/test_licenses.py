@@ -84,3 +84,39 @@ def test_finds_a_notice_after_many_copyright_lines(spark):
     rows = [(n, "\n".join([*lines[:n], textwrap.fill(TEMPLATES["GPL-3.0 (header)"], 78)])) for n in (0, 20, 40, 80)]
     got = find_licenses(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert sorted((r["doc_id"], r["line"], r["license"]) for r in got) == [(n, n, "GPL-3.0 (header)") for n, _ in rows]
+
+
+def test_tells_licenses_and_versions_apart(spark):
+    gpl, apache = TEMPLATES["GPL-3.0 (header)"], TEMPLATES["Apache-2.0 (header)"]
+    bsd = """\
+Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:
+1. Redistributions of source code must retain the above copyright notice, this
+   list of conditions and the following disclaimer.
+2. Redistributions in binary form must reproduce the above copyright notice,
+   this list of conditions and the following disclaimer in the documentation
+   and/or other materials provided with the distribution.
+"""
+    names = """\
+3. Neither the name of the copyright holder nor the names of its
+   contributors may be used to endorse or promote products derived from
+   this software without specific prior written permission.
+"""
+    warranty = 'THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS"'
+    expected = {
+        gpl.replace("version 3", "version 2"): ["GPL-2.0 (header)"],
+        gpl.replace("GNU General", "GNU Affero General"): ["AGPL-3.0 (header)"],
+        gpl.replace("version 3", "version 7"): [],
+        apache.replace("2.0", "1.1"): [],
+        bsd + warranty: ["BSD-2-Clause (full)"],
+        bsd + names + warranty: ["BSD-3-Clause (full)"],
+        "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.":
+            ["CC-BY-SA-4.0 (long)"],
+        "// SPDX-License-Identifier: MIT OR Apache-2.0": ["Apache-2.0 (tag)", "MIT (tag)"],
+        "Distributed under the GNU GPL v3.0.": ["GPL-3.0 (GPL 3)"],
+    }
+    df = spark.createDataFrame(list(enumerate(expected)), "doc_id long, text string")
+    found = {i: [] for i in range(len(expected))}
+    for r in find_licenses(df).collect():
+        found[r["doc_id"]].append(r["license"])
+    assert [sorted(f) for f in found.values()] == list(expected.values())
