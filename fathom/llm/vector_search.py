@@ -6,8 +6,8 @@ blocks of columns: after each block, a hypothesis test on the partial distance d
 the candidates that are unlikely to come under the distance of the k-th best so far.
 What is left is scored exactly, on the original vectors.
 
-Vectors get one more component that makes all lengths equal, so that the nearest one
-has the largest inner product.  Centroids are fitted on at most ``SAMPLE`` vectors;
+Before all that, vectors get one more component that makes all lengths equal (0 for
+queries), so that the nearest one has the largest inner product.  Centroids are fitted on at most ``SAMPLE`` vectors;
 every vector is in a list.  Defined results for odd rows: vectors that are null, zero
 or empty or hold null or non-finite components take no part; equal rows are candidates
 of their own; with fewer than k candidates in the probed lists all of them are returned.
@@ -106,17 +106,17 @@ def nearest_vectors(queries: DataFrame, candidates: DataFrame, k: int, lists: in
     queries, candidates = (t.withColumn("squared", squared).filter("squared > 0") for t in (queries, candidates))
     longest = candidates.agg(F.max("squared"), F.count("*")).first()
     level = longest[0] or 0.0
+    rest = F.sqrt(F.greatest(F.lit(level) - F.col("squared"), F.lit(0.0)))
+    candidates = candidates.withColumn("vector", F.concat("vector", F.array(rest)))
+    queries = queries.withColumn("vector", F.concat("vector", F.array(F.lit(0.0))))
     centroids = fit_centroids(candidates, lists)
 
     def search(query_ids: bytes, query_matrix: bytes, ids: bytes, matrix: bytes) -> list[tuple[int, int, float]]:
         asked, wanted = unpacked(query_ids, query_matrix)
         found, exact = unpacked(ids, matrix)
-        turn = rotation(exact.shape[1] + 1)
-        rest = np.sqrt(np.maximum(level - (exact ** 2).sum(axis=1), 0))
-        rotated = np.column_stack([exact, rest]) @ turn
-        turned = np.column_stack([wanted, np.zeros(len(wanted))]) @ turn
+        turn = rotation(exact.shape[1])
         # the distance between a query and vectors of one length orders them as the inner product does
-        held = nearest(turned, rotated, k + 1)
+        held = nearest(wanted @ turn, exact @ turn, k + 1)
         out = []
         for n, q in enumerate(asked.tolist()):
             left = np.flatnonzero(held[n] & (found != q))

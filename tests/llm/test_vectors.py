@@ -63,3 +63,17 @@ def test_approximate_search_on_few_vectors(spark):
     assert vector_search.nearest_vectors(whole.filter("id = 0"), whole, 20, lists=2, probes=2).count() == 9
     none = whole.filter("id < 0")
     assert vector_search.nearest_vectors(none, none, 20).count() == 0
+
+
+def test_approximate_search_finds_long_vectors(spark):
+    rng = np.random.default_rng(6)
+    found = rng.normal(size=(3000, 12))
+    found[1::30] = rng.normal(size=12) + 0.05 * found[1::30]  # a tight cluster
+    found /= np.linalg.norm(found, axis=1, keepdims=True)
+    found[1::30] *= 3
+    df = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(found)], "vec_id long, embedding array<double>")
+    whole = vectors.usable(df, "vec_id", "embedding")
+    got = vector_search.nearest_vectors(whole.filter("id % 20 = 0"), whole, 10).collect()
+    near = {(q, i) for (q, _), (i, _) in brute_force(found, 20, 10).items()}
+    hits = near & {(r["query_id"], r["vec_id"]) for r in got}
+    assert len(hits) >= 0.9 * len(near)
