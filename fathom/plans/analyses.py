@@ -18,11 +18,12 @@ from ..sources import uploads as up
 from ..sources.steps import (
     STEP_FOLDERS, append_lineage, append_lineage_frame, lineage_frame, lineage_row, step_path, write_step,
 )
+from ..sources.storage import write_tables
 from .lineage import lineage_records
 from .measurements import IDS, MEASURES, samples, shared_cleaned_samples
 from .requests import chosen_requests, playbooks, steps_of, valid_requests
 from .services import job_outcomes
-from .uploads import raw_lines, write_datasets
+from .uploads import raw_lines
 
 SAMPLE_DATABASE = "fathom"
 SAMPLE_ANALYSIS = "sample"
@@ -144,7 +145,10 @@ def sample_fanout(spark: SparkSession, data_dir: str, root: str | None = None) -
 # --- cleaning every loaded dataset with its request's limit --------------------
 
 def clean_loaded(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Clean each loaded dataset with the max-shrink of its current request; store accepted ones."""
+    """Clean each loaded dataset once for every cleaning job of its current request, with the job's limit.
+
+    Accepted results are stored at the job's own path; rejected ones are only reported.
+    """
     root = root or new_run_dir(spark, "clean_loaded")
     raw = samples(spark, data_dir)
     parts = F.regexp_extract("dataset", r"^([^/]+)/analysis-([^/]+)/loaded-([0-9]+)$", 0)
@@ -155,26 +159,25 @@ def clean_loaded(spark: SparkSession, data_dir: str, root: str | None = None) ->
         F.regexp_extract("dataset", r"^[^/]+/analysis-([^/]+)/", 1).alias("analysis_id"),
         F.regexp_extract("dataset", r"loaded-([0-9]+)$", 1).cast("int").alias("load_step"))
     steps = steps_of(chosen_requests(valid_requests(playbooks(spark, data_dir))))
-    cleaning_jobs = (steps.filter(F.col("title") == "cleaning")
-                     .groupBy("database_id", "analysis_id", F.col("parent_step").alias("load_step"))
-                     .agg(F.min(F.struct("step", "max_shrink")).alias("_c")))
+    cleaning_jobs = steps.filter(F.col("title") == "cleaning").select(
+        "database_id", "analysis_id", F.col("parent_step").alias("load_step"), "step",
+        F.col("max_shrink").alias("limit"))
     joined = counts.join(cleaning_jobs, on=["database_id", "analysis_id", "load_step"], how="left")
     shrink = cleaning.shrink_of(F.col("rows_in"), F.col("rows_out"))
-    limit = F.col("_c.max_shrink")
-    out_step = F.coalesce(F.col("_c.step"), F.lit(2))
+    limit = F.col("limit")
+    out_step = F.coalesce("step", F.lit(2))
     verdict = joined.select(
         "dataset", limit.alias("max_shrink"), F.col("rows_in").cast("bigint"), F.col("rows_out").cast("bigint"),
         F.concat("database_id", F.lit("/analysis-"), "analysis_id", F.lit("/cleaned-"),
                  out_step.cast("string")).alias("output_path"),
         F.when(limit.isNull() | (shrink <= limit), "written").otherwise("rejected").alias("status"))
     verdict = spark.read.parquet(write_step(verdict, root, "clean_verdicts"))
-    accepted = verdict.filter(F.col("status") == "written").select("dataset", "output_path")
-    cleaned = cleaning.clean_rows(raw).join(accepted, on="dataset")
-    # one table clustered by output path; see plans.uploads.write_datasets
-    location = write_step(cleaned.sortWithinPartitions("output_path"), root, "cleaned")
-    docs = (spark.read.parquet(location).groupBy("output_path").agg(F.count(F.lit(1)).alias("_rows"))
-            .withColumn("_loc", F.lit(location)))
-    append_lineage_frame(lineage_frame(docs, "output_path", "cleaned-data", None, "_loc", "_rows"), root)
+    accepted = verdict.filter(F.col("status") == "written").select("dataset", "output_path", "rows_out")
+    cleaned = cleaning.clean_rows(raw).join(accepted.select("dataset", F.col("output_path").alias("_step_path")), "dataset")
+    write_tables(cleaned, root, "_step_path", accepted.select(F.col("output_path").alias("_step_path")))
+    docs = accepted.groupBy("output_path").agg(F.sum("rows_out").alias("_rows")).withColumn(
+        "_location", F.concat(F.lit(f"{root.rstrip('/')}/"), "output_path"))
+    append_lineage_frame(lineage_frame(docs, "output_path", "cleaned-data", None, "_location", "_rows"), root)
     return verdict
 
 
