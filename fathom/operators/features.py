@@ -1,8 +1,10 @@
 """Feature preparation: every column but the target becomes a numeric feature.
 
 Numbers and booleans become doubles, timestamps and dates epoch seconds,
-text columns categories (one indicator per level seen in training; a level
-unseen in training gets no indicator), numeric arrays vectors.  Maps,
+text columns categories, numeric arrays vectors.  A category has one
+indicator per level seen in training, and a level unseen there gets none.
+For trees, a category is one number instead: the mean target of its level,
+so that a split separates levels with low targets from those with high ones.  Maps,
 structs and binary columns raise.  The result is a pyspark.ml pipeline, so
 a fitted featurizer is saved and reused with the model.
 """
@@ -12,13 +14,16 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 
 from pyspark.ml import Pipeline
-from pyspark.ml.feature import OneHotEncoder, SQLTransformer, StandardScaler, StringIndexer, VectorAssembler
+from pyspark.ml.feature import (
+    OneHotEncoder, SQLTransformer, StandardScaler, StringIndexer, TargetEncoder, VectorAssembler,
+)
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 from ..functions.values import kind_of
 
 FEATURES = "features"
+SMOOTHING = 20.0  # a level's mean counts as much as the overall mean at so many rows, so rare levels don't tell the target
 
 
 @dataclass
@@ -67,8 +72,12 @@ def numeric_view_sql(spec: FeatureSpec, keep: list[str]) -> str:
     return f"SELECT {', '.join(parts)} FROM __THIS__"
 
 
-def featurizer(spec: FeatureSpec, one_hot: bool = True, scale: bool = False) -> Pipeline:
-    """Unfitted pipeline producing a ``features`` vector from the columns of ``spec``."""
+def featurizer(spec: FeatureSpec, one_hot: bool = True, scale: bool = False,
+               mean_of: str | None = None) -> Pipeline:
+    """Unfitted pipeline producing a ``features`` vector from the columns of ``spec``.
+
+    ``mean_of`` names a numeric target, by whose mean the levels of a category become one number.
+    """
     stages = [SQLTransformer(statement=numeric_view_sql(spec, []))]
     numbers = [f"_num_{c}" for c in spec.numeric + spec.times]
     vectors = [f"_vec_{c}" for c in spec.arrays]
@@ -77,7 +86,14 @@ def featurizer(spec: FeatureSpec, one_hot: bool = True, scale: bool = False) ->
         idx = [f"_idx_{c}" for c in spec.text]
         stages.append(StringIndexer(inputCols=spec.text, outputCols=idx, handleInvalid="keep",
                                     stringOrderType="alphabetAsc"))
-        if one_hot:
+        if mean_of:
+            stages.append(TargetEncoder(inputCols=idx, outputCols=[f"_level_{c}" for c in spec.text], labelCol=mean_of,
+                                        handleInvalid="keep", targetType="continuous", smoothing=SMOOTHING))
+            # the sum is a plain number, where the encoder's output still counts as a category
+            stages.append(SQLTransformer(statement="SELECT *, " + ", ".join(
+                f"`_level_{c}` + 0.0 AS `_mean_{c}`" for c in spec.text) + " FROM __THIS__"))
+            indicators = [f"_mean_{c}" for c in spec.text]
+        elif one_hot:
             ohe = [f"_ohe_{c}" for c in spec.text]
             # dropLast drops the extra "unseen" slot: known levels keep their indicator
             stages.append(OneHotEncoder(inputCols=idx, outputCols=ohe, dropLast=True, handleInvalid="keep"))
@@ -100,7 +116,7 @@ def featurizer(spec: FeatureSpec, one_hot: bool = True, scale: bool = False) ->
 
 def helper_columns(df: DataFrame) -> list[str]:
     """Columns added by the featurizer, to drop from user-facing output."""
-    return [c for c in df.columns if c.startswith(("_num_", "_idx_", "_ohe_", "_vec_", "_raw_features"))]
+    return [c for c in df.columns if c.startswith(("_num_", "_idx_", "_ohe_", "_level_", "_mean_", "_vec_", "_raw_features"))]
 
 
 def prepare_features(df: DataFrame, target: str | None, exclude: list[str] = (),

@@ -104,11 +104,11 @@ def classify(df: DataFrame, column: str, algorithm: Any = None, exclude: list[st
     train = df if train is None else train
     spec = feature_spec(train, target, exclude, features)
     tree = _tree_based(algorithm)
-    fz = featurizer(spec, one_hot=True, scale=not tree)
+    fz = featurizer(spec, scale=not tree, mean_of="_label" if tree else None)
     label_indexer = StringIndexer(inputCol=target, outputCol="_label", stringOrderType="alphabetAsc")
 
-    prep = Pipeline(stages=[*fz.getStages(), label_indexer]).fit(train)
-    labels = prep.stages[-1].labels
+    prep = Pipeline(stages=[label_indexer, *fz.getStages()]).fit(train)
+    labels = prep.stages[0].labels
     fitted_rows = prep.transform(train).select(FEATURES, "_label").persist(StorageLevel.MEMORY_AND_DISK)
     try:
         n_features = fitted_rows.first()[FEATURES].size if not fitted_rows.isEmpty() else 0
@@ -127,7 +127,7 @@ def classify(df: DataFrame, column: str, algorithm: Any = None, exclude: list[st
     finally:
         fitted_rows.unpersist()
 
-    featurize = PipelineModel(stages=prep.stages[:-1])
+    featurize = PipelineModel(stages=prep.stages[1:])
     scored = model.transform(featurize.transform(df))
     dtype = df.schema[target].dataType
     label_values = F.array(*[F.lit(v) for v in labels])
@@ -192,10 +192,9 @@ def regress(df: DataFrame, column: str, algorithm: Any = None, exclude: list[str
 
     if group_col:
         raise ValueError("per-group fits are supported for least squares only")
-    fz = featurizer(spec, one_hot=True, scale=False)
-    prep = fz.fit(train)
-    rows = prep.transform(train).select(FEATURES, F.col(target).cast("double").alias("_label")) \
-        .persist(StorageLevel.MEMORY_AND_DISK)
+    labelled = train.withColumn("_label", F.col(target).cast("double"))
+    prep = featurizer(spec, mean_of="_label" if _tree_based(algorithm) else None).fit(labelled)
+    rows = prep.transform(labelled).select(FEATURES, "_label").persist(StorageLevel.MEMORY_AND_DISK)
     try:
         est = _regressor(algorithm, params).setFeaturesCol(FEATURES).setLabelCol("_label")
         model = est.fit(rows)
