@@ -4,19 +4,19 @@ Spark's own normal-equation solver stops on a singular matrix, yet one
 indicator per category level plus an intercept is always collinear.  The
 fitted values of least squares are unique even then, so this module
 computes the normal equations with Spark aggregations and solves them with
-a minimum-norm solution:
-
-* one pass per block of the centred Gram matrix: numeric x numeric sums;
-  per category level, the count and sums of the numeric features and the
-  target (one ``GROUPING SETS`` pass over all categorical columns); and
-  co-occurrence counts of level pairs (one more grouping-sets pass);
-* the blocks are small (features squared, levels squared) whatever the row
-  count, and are solved per group inside ``applyInPandas``: each group's
-  task sees its Gram entries, never its rows, so a hot group costs no more
-  than a cold one;
-* predictions are joins of the rows with small coefficient tables; a level
-  unseen in training joins to nothing and contributes 0.
-
+a minimum-norm solution.
+
+The category with the most levels never enters the system.  Given the other
+coefficients, a level's own effect is the mean of what is left in its rows.  So every
+other column is taken relative to its mean within the level: the sums of
+each level are multiplied with each other and taken off the normal
+equations.  What is left to solve has one row per number and per level of the
+smaller categories, however many vessels or customers there are.  The effects of
+the levels follow by a join of their sums with the solution.
+
+Each group's task sees the entries of its system, never its rows, so a hot
+group costs no more than a cold one.  Predictions are joins of the rows with
+coefficient tables; a level unseen in training joins to nothing and adds 0.
 With ``group_col`` the same code fits one model per group in one job.
 """
 
@@ -87,6 +87,18 @@ def _group_key(group_col: str | None):
     return F.lit("all") if group_col is None else F.col(group_col).cast("string")
 
 
+def _widest(df: DataFrame, cat_cols: list[str]) -> str | None:
+    """The category with about the most levels."""
+    if len(cat_cols) < 2:
+        return cat_cols[0] if cat_cols else None
+    counts = df.agg(*[F.approx_count_distinct(F.col(c).cast("string")).alias(f"_{i}") for i, c in enumerate(cat_cols)])
+    return max(zip(counts.first(), cat_cols))[1]
+
+
+def _entry(t1, t2, value) -> F.Column:
+    return F.struct(t1.alias("t1"), t2.alias("t2"), value.cast("double").alias("v"))
+
+
 def fit_least_squares(df: DataFrame, target: str, numeric_cols: list[str],
                       cat_cols: list[str], group_col: str | None = None,
                       rcond: float = 1e-10) -> LinearModel:
@@ -94,69 +106,70 @@ def fit_least_squares(df: DataFrame, target: str, numeric_cols: list[str],
 
     Rows with a null target or feature must be removed by the caller.
     """
+    wide = _widest(df, cat_cols)
+    narrow = {f"_k{j}": c for j, c in enumerate(cat_cols) if c != wide}
+    ks = list(narrow)
     base = df.select(_group_key(group_col).alias(_G), F.col(target).cast("double").alias("_y"),
                      *[F.col(c).cast("double").alias(f"_x{i}") for i, c in enumerate(numeric_cols)],
-                     *[F.col(c).cast("string").alias(f"_k{j}") for j, c in enumerate(cat_cols)])
+                     *[F.col(c).cast("string").alias(k) for k, c in narrow.items()],
+                     (F.lit("") if wide is None else F.col(wide).cast("string")).alias("_w"))
     p = len(numeric_cols)
     xs = [f"_x{i}" for i in range(p)]
-    ks = [f"_k{j}" for j in range(len(cat_cols))]
 
     # pass 1: per-group means, for centring (keeps squares of epoch seconds exact enough)
     means = base.groupBy(_G).agg(F.count(F.lit(1)).alias("_n"), F.avg("_y").alias("_my"),
                                  *[F.avg(x).alias(f"_m{x}") for x in xs]).persist(StorageLevel.MEMORY_AND_DISK)
     centred = base.join(means, on=_G) if group_col is not None else base.crossJoin(F.broadcast(means.drop(_G)))
     centred = centred.select(_G, (F.col("_y") - F.col("_my")).alias("_y"),
-                             *[(F.col(x) - F.col(f"_m{x}")).alias(x) for x in xs], *ks)
-    # the centred rows feed four aggregation passes; keep them for the fit only
+                             *[(F.col(x) - F.col(f"_m{x}")).alias(x) for x in xs], *ks, "_w")
+    # the centred rows feed the aggregation passes; keep them for the fit only
     centred = centred.persist(StorageLevel.MEMORY_AND_DISK)
 
-    # pass 2: numeric block and X'y, one row per group
-    pairs = [(a, b) for a in range(p) for b in range(a, p)]
+    def entries(frame: DataFrame, part: str, found: F.Column) -> DataFrame:
+        return frame.select(_G, F.lit(part).alias("part"), F.explode(found).alias("e")).filter(
+            "e is not null").select(_G, "part", "e.*")
+
     # row count and means of each group travel to the solver as entries of their own
     facts = [("n", "_n"), ("y", "_my"), *[(f"n{i}", f"_m{x}") for i, x in enumerate(xs)]]
-    facts = [F.struct(F.lit("base").alias("t1"), F.lit(t).alias("t2"), F.col(c).cast("double").alias("v"))
-             for t, c in facts]
-    parts = [means.select(_G, F.explode(F.array(*facts)).alias("e")).select(_G, "e.t1", "e.t2", "e.v")]
-    if p:
-        num_block = centred.groupBy(_G).agg(
-            *[F.sum(F.col(xs[a]) * F.col(xs[b])).alias(f"_s{a}_{b}") for a, b in pairs],
-            *[F.sum(F.col(x) * F.col("_y")).alias(f"_r{i}") for i, x in enumerate(xs)])
-        entries = [F.struct(F.lit(f"n{a}").alias("t1"), F.lit(f"n{b}").alias("t2"),
-                            F.col(f"_s{a}_{b}").alias("v")) for a, b in pairs]
-        entries += [F.struct(F.lit(f"n{i}").alias("t1"), F.lit("y").alias("t2"),
-                             F.col(f"_r{i}").alias("v")) for i in range(p)]
-        parts.append(num_block.select(_G, F.explode(F.array(*entries)).alias("e"))
-                     .select(_G, "e.t1", "e.t2", "e.v"))
-
+    parts = [entries(means, "fact", F.array(*[_entry(F.lit(t), F.lit(t), F.col(c)) for t, c in facts]))]
+    # pass 2: products of numbers with each other and with the target, one row per group
+    pairs = [(f"n{a}", f"n{b}", F.col(xs[a]) * F.col(xs[b])) for a in range(p) for b in range(a, p)]
+    pairs += [(f"n{a}", "y", F.col(xs[a]) * F.col("_y")) for a in range(p)]
+    if pairs:
+        sums = centred.groupBy(_G).agg(*[F.sum(v).alias(f"_s{i}") for i, (_, _, v) in enumerate(pairs)])
+        parts.append(entries(sums, "whole", F.array(*[_entry(F.lit(t1), F.lit(t2), F.col(f"_s{i}"))
+                                                      for i, (t1, t2, _) in enumerate(pairs)])))
+    # pass 3: sums by level of the smaller categories, and counts of their pairs
+    term = {k: F.concat(F.lit(f"c{k[2:]}="), F.col(k)) for k in ks}
     if ks:
-        # pass 3: per level, count and sums of numerics and target (one grouping-sets pass)
-        sets = [[_G, k] for k in ks]
-        lvl = centred.groupingSets(sets, _G, *ks).agg(
-            F.grouping_id().alias("_gid"), F.count(F.lit(1)).alias("_c"), F.sum("_y").alias("_sy"),
-            *[F.sum(x).alias(f"_su{i}") for i, x in enumerate(xs)])
-        term = F.coalesce(*[F.when(F.col(k).isNotNull() & (F.col("_gid") == _gid_for(ks, [k])),
-                                   F.concat(F.lit(f"c{j}="), F.col(k))) for j, k in enumerate(ks)])
-        lvl = lvl.withColumn("_t", term).filter(F.col("_t").isNotNull())
-        le = [F.struct(F.col("_t").alias("t1"), F.col("_t").alias("t2"), F.col("_c").cast("double").alias("v")),
-              F.struct(F.col("_t").alias("t1"), F.lit("y").alias("t2"), F.col("_sy").alias("v"))]
-        le += [F.struct(F.lit(f"n{i}").alias("t1"), F.col("_t").alias("t2"), F.col(f"_su{i}").alias("v"))
-               for i in range(p)]
-        parts.append(lvl.select(_G, F.explode(F.array(*le)).alias("e")).select(_G, "e.t1", "e.t2", "e.v"))
-
-    if len(ks) > 1:
-        # pass 4: co-occurrence counts of level pairs of different columns
-        kpairs = list(combinations(range(len(ks)), 2))
-        sets = [[_G, ks[a], ks[b]] for a, b in kpairs]
-        co = centred.groupingSets(sets, _G, *ks).agg(F.grouping_id().alias("_gid"),
-                                                     F.count(F.lit(1)).alias("_c"))
-        ce = []
-        for a, b in kpairs:
-            hit = (F.col("_gid") == _gid_for(ks, [ks[a], ks[b]]))
-            ce.append(F.when(hit, F.struct(F.concat(F.lit(f"c{a}="), F.col(ks[a])).alias("t1"),
-                                           F.concat(F.lit(f"c{b}="), F.col(ks[b])).alias("t2"),
-                                           F.col("_c").cast("double").alias("v"))))
-        parts.append(co.select(_G, F.explode(F.array(*ce)).alias("e"))
-                     .filter(F.col("e").isNotNull()).select(_G, "e.t1", "e.t2", "e.v"))
+        both = list(combinations(ks, 2))
+        sets = centred.groupingSets([[_G, k] for k in ks] + [[_G, a, b] for a, b in both], _G, *ks).agg(
+            F.grouping_id().alias("_gid"), F.count("*").alias("_n"), F.sum("_y").alias("_y"),
+            *[F.sum(x).alias(x) for x in xs])
+        found = []
+        for k in ks:
+            own = [(term[k], term[k], "_n"), (term[k], F.lit("y"), "_y"),
+                   *[(F.lit(f"n{i}"), term[k], x) for i, x in enumerate(xs)]]
+            found += [F.when(F.col("_gid") == _gid_for(ks, [k]), _entry(t1, t2, F.col(v))) for t1, t2, v in own]
+        found += [F.when(F.col("_gid") == _gid_for(ks, [a, b]), _entry(term[a], term[b], F.col("_n"))) for a, b in both]
+        parts.append(entries(sets, "whole", F.array(*found)))
+
+    # pass 4: the sums of each level of the widest category, as (term, sum), and their products
+    sets = centred.groupingSets([[_G, "_w"]] + [[_G, "_w", k] for k in ks], _G, "_w", *ks).agg(
+        F.grouping_id().alias("_gid"), F.count("*").alias("_n"), F.sum("_y").alias("_y"),
+        *[F.sum(x).alias(x) for x in xs])
+    own = [("1", "_n"), ("y", "_y"), *[(f"n{i}", x) for i, x in enumerate(xs)]]
+    found = [F.when(F.col("_gid") == _gid_for(["_w", *ks], ["_w"]), F.struct(
+        F.lit(t).alias("t"), F.col(c).cast("double").alias("s"))) for t, c in own]
+    found += [F.when(F.col("_gid") == _gid_for(["_w", *ks], ["_w", k]), F.struct(
+        term[k].alias("t"), F.col("_n").cast("double").alias("s"))) for k in ks]
+    levels = (sets.select(_G, "_w", F.explode(F.array(*found)).alias("e")).filter("e is not null")
+              .groupBy(_G, "_w").agg(F.max(F.when(F.col("e.t") == "1", F.col("e.s"))).alias("_n"),
+                                     F.collect_list("e").alias("_sums")).persist(StorageLevel.MEMORY_AND_DISK))
+    terms = F.filter("_sums", lambda e: e.t != "1")
+    products = F.flatten(F.transform(terms, lambda a: F.transform(
+        F.filter(terms, lambda b: b.t >= a.t), lambda b: _entry(a.t, b.t, a.s * b.s / F.col("_n")))))
+    parts.append(entries(levels, "level", products).groupBy(_G, "part", "t1", "t2").agg(F.sum("v").alias("v")))
 
     moments = parts[0]
     for part in parts[1:]:
@@ -167,16 +180,22 @@ def fit_least_squares(df: DataFrame, target: str, numeric_cols: list[str],
         lambda pdf: _solve_group(pdf, p, rcond), schema=_COEF_SCHEMA).persist(StorageLevel.MEMORY_AND_DISK)
     coefs = solved.checkpoint()  # of persisted rows, or each system would be solved twice
     solved.unpersist()
-    centred.unpersist()
-    means.unpersist()
 
-    terms = {"_b0": "b0"} | {f"_b{i + 1}": f"n{i}" for i in range(p)}
+    numbers = {"_b0": "b0"} | {f"_b{i + 1}": f"n{i}" for i in range(p)}
     numeric = coefs.filter("col is null").groupBy(_G).agg(
-        *[F.max(F.when(F.col("term") == t, F.col("coef"))).alias(c) for c, t in terms.items()])
+        *[F.max(F.when(F.col("term") == t, F.col("coef"))).alias(c) for c, t in numbers.items()])
     names = F.array(*[F.lit(c) for c in cat_cols] or [F.lit("")])
-    levels = coefs.filter("col is not null").select(
+    effects = coefs.filter("col is not null").select(
         _G, F.element_at(names, F.col("col").cast("int") + 1).alias("col"), "level", "coef")
-    return LinearModel(numeric, levels, list(numeric_cols), list(cat_cols), group_col)
+    if wide is not None:
+        left = levels.select(_G, "_w", "_n", F.explode("_sums").alias("e")).select(
+            _G, "_w", "_n", F.col("e.t").alias("term"), "e.s").join(coefs.select(_G, "term", "coef"), [_G, "term"])
+        own = left.groupBy(_G, "_w").agg((-F.sum(F.col("s") * F.col("coef")) / F.max("_n")).alias("coef"))
+        effects = effects.unionByName(own.select(_G, F.lit(wide).alias("col"), F.col("_w").alias("level"), "coef"))
+    effects = effects.checkpoint()
+    for frame in (levels, centred, means):
+        frame.unpersist()
+    return LinearModel(numeric, effects, list(numeric_cols), list(cat_cols), group_col)
 
 
 def _gid_for(all_cols: list[str], kept: list[str]) -> int:
@@ -189,47 +208,32 @@ def _gid_for(all_cols: list[str], kept: list[str]) -> int:
 
 
 def _solve_group(pdf: pd.DataFrame, p: int, rcond: float) -> pd.DataFrame:
-    """Solve one group's centred normal equations with a minimum-norm solution."""
+    """Solve one group's normal equations, relative to the levels' means, with a minimum-norm solution."""
     g = pdf["_grp"].iloc[0]
-    base = pdf["t1"] == "base"
-    facts = dict(zip(pdf.loc[base, "t2"], pdf.loc[base, "v"]))
-    n = facts["n"]
-    pdf = pdf[~base]
-    t1 = pdf["t1"].to_numpy(dtype=object)
-    t2 = pdf["t2"].to_numpy(dtype=object)
-    v = np.nan_to_num(pdf["v"].to_numpy(dtype=float))
-    diag = (t1 == t2) & np.array([str(t).startswith("c") for t in t1], dtype=bool)
-    levels = sorted(set(t1[diag]))
-    terms = [f"n{i}" for i in range(p)] + levels
-    index = {t: i for i, t in enumerate(terms)}
-    m = len(terms)
-    gram = np.zeros((m, m))
-    rhs = np.zeros(m)
-    is_rhs = t2 == "y"
-    if is_rhs.any():
-        rhs[[index[t] for t in t1[is_rhs]]] = v[is_rhs]
-    cells = ~is_rhs
-    if cells.any():
-        i = np.array([index[t] for t in t1[cells]], dtype=int)
-        j = np.array([index[t] for t in t2[cells]], dtype=int)
-        gram[i, j] = v[cells]
-        gram[j, i] = v[cells]
-    # centre the indicator columns: subtract n * share_a * share_b
-    lv = np.array([t.startswith("c") for t in terms], dtype=bool)
-    share = np.where(lv, np.diag(gram) / n, 0.0)
-    gram -= n * np.outer(share, share)
-    scale_diag = np.sqrt(np.clip(np.diag(gram), 0.0, None))
-    scale = np.where(scale_diag > 0, 1.0 / np.where(scale_diag > 0, scale_diag, 1.0), 0.0)
-    beta = np.zeros(m)
-    if m:
-        sol, *_ = np.linalg.lstsq(gram * np.outer(scale, scale), rhs * scale, rcond=rcond)
-        beta = sol * scale
-    means = np.array([facts[t] for t in terms[:p]] + list(share[p:]))
-    rows = [(g, "b0", None, None, float(facts["y"] - beta @ means))]
-    for t, b in zip(terms, beta):
-        if t.startswith("n"):
-            rows.append((g, t, None, None, float(b)))
-        else:
-            col, level = t[1:].split("=", 1)
-            rows.append((g, "c", col, level, float(b)))
-    return pd.DataFrame(rows, columns=["_grp", "term", "col", "level", "coef"])
+    facts = {t: v for part, t, v in zip(pdf["part"], pdf["t1"], pdf["v"]) if part == "fact"}
+    whole, level = pdf[pdf["part"] == "whole"], pdf[pdf["part"] == "level"]
+    terms = [f"n{i}" for i in range(p)] + sorted(t for t in set(whole["t1"]) if t.startswith("c"))
+    index = {t: i for i, t in enumerate([*terms, "y"])}
+
+    def products(found: pd.DataFrame) -> np.ndarray:
+        out = np.zeros((len(index), len(index)))
+        i, j = (found[t].map(index).to_numpy(dtype=int) for t in ("t1", "t2"))
+        out[i, j] = out[j, i] = np.nan_to_num(found["v"].to_numpy(dtype=float))
+        return out
+
+    total = products(whole)
+    system = total - products(level)
+    means = np.array([facts[t] for t in terms[:p]] + list(np.diag(total)[p:-1] / facts["n"]))
+    # each column in units of its own spread: what hardly varies within the levels has no effect of its own
+    spread = np.diag(total)[:-1].copy()
+    spread[p:] -= facts["n"] * means[p:] ** 2
+    scale = np.where(spread > 0, 1 / np.sqrt(np.where(spread > 0, spread, 1)), 0)
+    values, vectors = np.linalg.eigh(system[:-1, :-1] * np.outer(scale, scale))
+    kept = values > rcond * max(len(terms), 1)
+    vectors = vectors[:, kept]
+    beta = scale * (vectors @ ((vectors.T @ (system[:-1, -1] * scale)) / values[kept]))
+    average = float(beta[p:] @ means[p:])
+    rows = [("b0", None, None, float(facts["y"] - beta @ means)), ("y", None, None, -1.0), ("1", None, None, -average)]
+    rows += [(t, None, None, float(b)) for t, b in zip(terms[:p], beta)]
+    rows += [(t, *t[1:].split("=", 1), float(b)) for t, b in zip(terms[p:], beta[p:])]
+    return pd.DataFrame([(g, *row) for row in rows], columns=["_grp", "term", "col", "level", "coef"])

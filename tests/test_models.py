@@ -80,30 +80,66 @@ def test_glm_default_equals_least_squares(spark, small_dir):
     np.testing.assert_allclose(a["prediction"].to_numpy(), b["prediction"].to_numpy(), rtol=1e-12)
 
 
-@pytest.mark.parametrize("job", [measurements.classify_decision_tree, measurements.classify_logistic])
-def test_classifier_predicts_training_labels(spark, small_dir, job):
-    out = job(spark, small_dir)
-    labels = {r.quality for r in out.select("quality").distinct().collect()}
-    preds = {r.prediction for r in out.select("prediction").distinct().collect()}
-    assert preds <= labels
-    assert out.count() == measurements.cleaned_samples(spark, small_dir).count()
-
-
-def test_tree_regression_stays_within_range(spark, small_dir):
-    out = measurements.regress_decision_tree(spark, small_dir)
-    r = out.agg(F.min("yield_kg").alias("lo"), F.max("yield_kg").alias("hi"),
-                F.min("prediction").alias("plo"), F.max("prediction").alias("phi")).first()
-    assert r.lo - 1e-9 <= r.plo and r.phi <= r.hi + 1e-9
-
-
-def test_kmeans_laws(spark, small_dir):
-    out = measurements.cluster_kmeans(spark, small_dir)
-    k = measurements.cleaned_samples(spark, small_dir).select("vessel_class").distinct().count()
-    clusters = {r.cluster for r in out.select("cluster").distinct().collect()}
-    assert clusters <= set(range(k))
-    sweep = {r.k: r for r in measurements.kmeans_sweep(spark, small_dir, ks=range(1, 4)).collect()}
-    assert sweep[2].cost <= sweep[1].cost + 1e-6
-    assert sweep[3].cost <= sweep[1].cost + 1e-6
+def test_least_squares_with_thousands_of_levels(spark):
+    # made-up vessels with effects of their own; half of them have a single row
+    rng = np.random.default_rng(4)
+    vessel = np.concatenate([np.arange(1500), rng.integers(0, 750, 4000)])
+    site = rng.choice(["n", "s", "w"], len(vessel))
+    x = rng.normal(size=len(vessel)) + vessel % 3
+    y = rng.normal(size=1500)[vessel] * 5 + 2 * x + (site == "s") * 3 + rng.normal(size=len(vessel)) * 0.1
+    pdf = pd.DataFrame({"id": range(len(vessel)), "vessel": vessel.astype(str), "site": site, "x": x, "y": y})
+    got = models.regress(spark.createDataFrame(pdf), "y", exclude=["id"]).predictions.toPandas().sort_values("id")
+    np.testing.assert_allclose(got["prediction"], _fitted(pdf, "y", ["x"], ["vessel", "site"]), atol=1e-7)
+
+
+@pytest.fixture(scope="module")
+def cleaned(spark, data_dir):
+    return measurements.cleaned_samples(spark, data_dir).checkpoint()
+
+
+@pytest.mark.parametrize("algorithm, gain", [
+    ("logistic regression", 0.2), ("decision tree classifier", 0.3), ("random forest classifier", 0.2),
+    ("gradient-boosted tree classifier", 0.3), ("multilayer perceptron classifier", 0.2),
+    ("linear support vector machine", 0.1), ("support vector machine", 0.15)])
+def test_classifiers_beat_the_most_frequent_class(cleaned, algorithm, gain):
+    train, rest = (cleaned.filter((F.xxhash64("sample_id", "dataset") % 4 == 0) == held) for held in (False, True))
+    out = models.classify(rest, "quality", algorithm, exclude=measurements.IDS, train=train).predictions
+    right, n = out.agg(F.avg((F.col("prediction") == F.col("quality")).cast("int")), F.count("*")).first()
+    most = rest.groupBy("quality").count().agg(F.max("count")).first()[0]
+    assert n == rest.count() and right > most / n + gain * 0.6
+    assert {r[0] for r in out.select("prediction").distinct().collect()} <= set(range(3, 10))
+
+
+@pytest.mark.parametrize("algorithm", ["linear regression", "decision tree regression", "random forest regression",
+                                       "gradient-boosted tree regression"])
+def test_regressors_explain_held_out_yields(cleaned, algorithm):
+    train, rest = (cleaned.filter((F.xxhash64("sample_id", "dataset") % 4 == 0) == held) for held in (False, True))
+    out = models.regress(rest, "yield_kg", algorithm, exclude=measurements.IDS, train=train).predictions
+    error, spread = out.agg(F.avg((F.col("prediction") - F.col("yield_kg")) ** 2), F.var_pop("yield_kg")).first()
+    assert error < 0.3 * spread
+
+
+def test_forest_uses_categories_without_indicators(spark, cleaned):
+    out = models.classify(cleaned, "quality", "random forest classifier", exclude=measurements.IDS)
+    right = out.predictions.agg(F.avg((F.col("prediction") == F.col("quality")).cast("int"))).first()[0]
+    assert right > 0.5  # 0.42 with an indicator for each vessel
+    # numbers and times, and one feature for each category
+    assert out.model.stages[-1].numFeatures == 9 + 3
+
+
+def test_kmeans_finds_separate_groups(spark):
+    # made-up points around four corners
+    rng = np.random.default_rng(3)
+    group = rng.integers(0, 4, 400)
+    pdf = pd.DataFrame({"kind": [f"k{g}" for g in group], "a": group // 2 * 50 + rng.normal(size=400),
+                        "b": group % 2 * 50 + rng.normal(size=400)})
+    out = models.cluster(spark.createDataFrame(pdf), "kind").predictions.toPandas()
+    assert out.groupby("kind")["prediction"].nunique().tolist() == [1] * 4 and out["prediction"].nunique() == 4
+
+
+def test_kmeans_sweep_gets_cheaper(spark, small_dir):
+    sweep = {r.k: r.cost for r in measurements.kmeans_sweep(spark, small_dir, ks=range(1, 4)).collect()}
+    assert sweep[3] < 0.9 * sweep[1] and sweep[2] < 0.95 * sweep[1]
 
 
 def test_unknown_algorithm_and_missing_target(spark, small_dir):
