@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from ..functions.algorithms import ALLOWED_ALGORITHMS
 from ..functions.playbook import FOLDERS, output_path, parse_requests, quarantine_reason, run_order
 from ..session import new_run_dir, read_table
+from ..sources.merging import NEW, merge_rows
 from ..sources.steps import write_step
 
 
@@ -83,11 +84,20 @@ def request_steps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def current_requests(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """The current request per analysis, merged into a current-requests table."""
-    chosen = chosen_requests(valid_requests(playbooks(spark, data_dir))).select(
-        "database_id", "analysis_id", "request_id", "received_at", "n_submissions", "n_steps")
+    """The current request per analysis, merged into the table that ``root`` holds from earlier runs."""
+    keys = ["database_id", "analysis_id"]
+    valid = valid_requests(playbooks(spark, data_dir)).select(*keys, "request_id", F.struct(
+        "received_at", "request_id", F.size("jobs").alias("n_steps")).alias("latest"))
+
+    def reduced(rows: DataFrame) -> DataFrame:
+        return rows.filter(NEW).groupBy(*keys).agg(F.max("latest").alias("latest"), F.count("*").alias("n_submissions"))
+
+    def combined(states: DataFrame) -> DataFrame:
+        return states.groupBy(*keys).agg(F.max("latest").alias("latest"), F.sum("n_submissions").alias("n_submissions"))
+
     root = root or new_run_dir(spark, "current_requests")
-    return spark.read.parquet(write_step(chosen, root, "current_requests"))
+    return merge_rows(valid, f"{root}/current_requests", ["request_id"], reduced, combined).select(
+        *keys, "latest.request_id", "latest.received_at", "n_submissions", "latest.n_steps")
 
 
 def step_run_order(spark: SparkSession, data_dir: str) -> DataFrame:
