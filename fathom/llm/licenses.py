@@ -2,12 +2,11 @@
 
 The words around each cue word are cut into overlapping pieces that hold any notice of a
 template's length whole, however its lines wrap.  Each piece is compressed alone and then
-with the license template as a raw zstandard dictionary.  The template is compared
-with the piece word by word if that saves a good part of what it saves on the template
-itself; templates of a few words, which hardly save anything, are always compared.  A notice is reported if most of the template's words stand there in the same
-order, with the words that are missing and those that were put between.  Of templates
-that claim the same words, the one that explains most of them is reported.  A template
-whose version isn't the one in the text is ruled out.
+with each license template as a raw zstandard dictionary.  A template that saves a good part of
+what it saves on itself is a candidate.  The wording only confirms it: a notice is reported if most of the template's words stand there in
+the same order, with the words that are missing and those that were put between, and if the
+template's version is the one in the text.  Of templates that claim the same words, the one that
+saves most bytes on them is reported.
 
 Defined results for odd rows: null and empty texts and texts without a cue word give
 no rows; equal rows give equal rows; words near no template give no row.
@@ -33,7 +32,7 @@ CUES = (r"(?i)licen[sc]e|copyright|rights\W+reserved|hereby\W+granted|free\W+sof
         r"|permission\W+is\W+granted|public\W+domain")
 WORD = re.compile(r"[\w.+-]*\w")
 VERSION = re.compile(r"v?(\d+(?:\.\d+)*?)(?:\.0)*")
-SHORT = 20  # templates of fewer words are not compressed
+LEVEL = 19  # finds the short matches that tell templates of a few words
 LEAST_SAVED = 0.25  # of the bytes that a template saves on itself
 LEAST_WORDING = 0.85  # share of the template's words that have to stand in the text
 MISSING = 7  # a missing word counts as much as so many added ones: 1 / (1 - LEAST_WORDING), rounded up
@@ -47,6 +46,8 @@ class Notice:
     at: list[int]
     wording: float
     differences: list[str]  # -missing and +added words
+    saved: int  # bytes that the template saves on the notice
+    reduction: float  # the same as a share
 
 
 def plain(word: str) -> str:
@@ -97,7 +98,7 @@ class Scanner:
     """Compressors and words of each template."""
 
     def __init__(self, templates: dict[str, str]):
-        self.plain = zstandard.ZstdCompressor(level=3)
+        self.plain = zstandard.ZstdCompressor(level=LEVEL)
         self.words = {name: [plain(w) for w in WORD.findall(text)] for name, text in templates.items()}
         self.versions = {name: {w for w in words if VERSION.fullmatch(w)} for name, words in self.words.items()}
         self.given, self.own = {}, {}
@@ -105,13 +106,16 @@ class Scanner:
         for name, words in self.words.items():
             data = " ".join(words).encode()
             given = zstandard.ZstdCompressionDict(data, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
-            self.given[name] = zstandard.ZstdCompressor(level=3, dict_data=given)
+            self.given[name] = zstandard.ZstdCompressor(level=LEVEL, dict_data=given)
             self.own[name] = len(self.plain.compress(data)) - len(self.given[name].compress(data))
             self.spans.setdefault(1 << (2 * len(words) - 1).bit_length(), []).append(name)
 
     def notices(self, name: str, words: list[str], first: int) -> Iterator[Notice]:
         """Every notice of one template among the words, of which the first stands at ``first``."""
         template, left = self.words[name], [(0, len(words))]
+        present = set(words)
+        if sum(w in present for w in template) < LEAST_WORDING * len(template):
+            return
         while left:
             start, end = left.pop()
             if end - start < LEAST_WORDING * len(template):
@@ -119,7 +123,10 @@ class Scanner:
             at, differences = aligned(template, words[start:end])
             if (len(at) >= LEAST_WORDING * len(template) and len(differences) <= len(template)
                     and self.versions[name] <= {words[start + i] for i in at}):
-                yield Notice(name, [first + start + i for i in at], len(at) / len(template), differences)
+                data = " ".join(words[start + at[0]:start + at[-1] + 1]).encode()
+                alone, given = len(self.plain.compress(data)), len(self.given[name].compress(data))
+                yield Notice(name, [first + start + i for i in at], len(at) / len(template), differences,
+                             alone - given, 1 - given / alone)
                 left += [(start, start + at[0]), (start + at[-1] + 1, end)]
 
     def candidates(self, words: list[str], cued: list[int]) -> Iterator[Notice]:
@@ -127,14 +134,10 @@ class Scanner:
         for span, names in self.spans.items():
             for start, end in pieces(cued, len(words), span):
                 piece = words[start:end]
-                present, data = set(piece), " ".join(piece).encode()
+                data = " ".join(piece).encode()
                 alone = len(self.plain.compress(data))
                 for name in names:
-                    template = self.words[name]
-                    if sum(w in present for w in template) < LEAST_WORDING * len(template):
-                        continue
-                    if (len(template) < SHORT
-                            or alone - len(self.given[name].compress(data)) >= LEAST_SAVED * self.own[name]):
+                    if alone - len(self.given[name].compress(data)) >= LEAST_SAVED * self.own[name]:
                         yield from self.notices(name, piece, start)
 
     def scan(self, text: str) -> Iterator[tuple[int, str, float, float, list[str]]]:
@@ -146,14 +149,12 @@ class Scanner:
         taken: set[int] = set()
         kept = []
         for notice in sorted(self.candidates(words, cued),
-                             key=lambda n: (len(n.differences) - len(n.at), n.at[0], n.license)):
+                             key=lambda n: (-n.saved, len(n.differences) - len(n.at), n.at[0], n.license)):
             if 2 * len(taken.intersection(notice.at)) <= len(notice.at):
                 taken.update(notice.at)
                 kept.append(notice)
         for notice in sorted(kept, key=lambda n: (n.at[0], n.license)):
-            data = " ".join(words[notice.at[0]:notice.at[-1] + 1]).encode()
-            reduction = 1 - len(self.given[notice.license].compress(data)) / len(self.plain.compress(data))
-            yield (bisect_left(breaks, starts[notice.at[0]]), notice.license, reduction, notice.wording,
+            yield (bisect_left(breaks, starts[notice.at[0]]), notice.license, notice.reduction, notice.wording,
                    notice.differences)
 
 

@@ -7,7 +7,7 @@ import textwrap
 
 import pytest
 
-from fathom.llm.licenses import TEMPLATES, find_licenses
+from fathom.llm.licenses import TEMPLATES, Scanner, find_licenses
 
 SCHEMA = "doc_id long, text string, license string"
 FILLER = "Some text about ships and weather that says nothing of terms.\n"
@@ -120,3 +120,27 @@ modification, are permitted provided that the following conditions are met:
     for r in find_licenses(df).collect():
         found[r["doc_id"]].append(r["license"])
     assert [sorted(f) for f in found.values()] == list(expected.values())
+
+
+class Constant:
+    """Stands in for a compressor that finds nothing."""
+
+    def compress(self, data):
+        return b"0" * 50
+
+
+@pytest.mark.parametrize("name", ["all rights reserved", "MIT", "Apache-2.0"])
+def test_candidates_come_from_compression(name):
+    text = f"some words before it\n{TEMPLATES[name]}\nand some after it"
+    scanner = Scanner(TEMPLATES)
+    assert [found[1] for found in scanner.scan(text)] == [name]
+    scanner.given[name] = scanner.plain  # as if the template didn't help
+    assert name not in [found[1] for found in scanner.scan(text)]
+    scanner.plain, scanner.given = Constant(), dict.fromkeys(scanner.given, Constant())
+    assert list(scanner.scan(text)) == []
+
+
+def test_the_template_that_saves_most_wins():
+    scanner = Scanner({"short": "licensed under the river license", "long": "licensed under the river license version 2"})
+    assert [f[1] for f in scanner.scan("this is licensed under the river license version 2 and more")] == ["long"]
+    assert [f[1] for f in scanner.scan("this is licensed under the river license and more")] == ["short"]
