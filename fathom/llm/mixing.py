@@ -8,7 +8,8 @@ their cell got; the draw depends on the seed and the row alone, so a task that r
 again draws the same rows.
 
 Everything is DataFrame functions.  Defined results for odd rows: a null value is a
-value of its own; a document without tokens is drawn like the others of its cell;
+value of its own; a document without tokens is drawn like the others of its cell, and
+a cell in which no document has tokens has no mass to draw from;
 equal rows are drawn alike; values without a target share get no documents.
 """
 

@@ -7,7 +7,8 @@ lexicon is given.  The other is learned from labelled texts: words and beginning
 words that occur almost only in toxic ones, which also covers languages and spellings
 that the given list lacks.
 
-Trees and lexicon are fitted on at most ``SAMPLE`` labelled rows, drawn by hash; a
+Trees and lexicon are fitted on at most ``SAMPLE`` labelled rows, drawn by hash, and the
+learned lexicon keeps the ``LEARNED_TERMS`` terms that tell most, which bounds the model.  A
 quarter of them is kept back to calibrate the scores (isotonic regression).  Every text
 is scored whole.  Defined results for odd rows: null and empty texts are scored like a
 text without any word; rows without a label aren't learned from; without labels of both
