@@ -19,11 +19,6 @@ def confusion(predictions: DataFrame, actual: str, predicted: str = "prediction"
             .agg(F.count(F.lit(1)).alias("n")))
 
 
-def accuracy(predictions: DataFrame, actual: str, predicted: str = "prediction") -> DataFrame:
-    return predictions.agg(F.count(F.lit(1)).alias("n_rows"),
-                           F.avg((F.col(actual) == F.col(predicted)).cast("double")).alias("accuracy"))
-
-
 def residuals(predictions: DataFrame, actual: str, predicted: str = "prediction",
               bins: int = 20) -> DataFrame:
     """Per equal-width bin of the actual value: n, mean prediction, MAE and RMSE."""

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from ..operators import charts, cleaning, models, profile
 from ..operators.features import prepare_features
 from ..session import checkpoint_dir, new_run_dir, read_table
-from ..sources.steps import append_lineage, lineage_row, step_path, write_step
 
 SAMPLE_LIMIT = 0.56  # the sample playbook's max-shrink
 IDS = ["sample_id", "dataset"]
