@@ -154,22 +154,28 @@ def fit_least_squares(df: DataFrame, target: str, numeric_cols: list[str],
         found += [F.when(F.col("_gid") == _gid_for(ks, [a, b]), _entry(term[a], term[b], F.col("_n"))) for a, b in both]
         parts.append(entries(sets, "whole", F.array(*found)))
 
-    # pass 4: the sums of each level of the widest category, as (term, sum), and their products
+    # pass 4: the sums of each level of the widest category, with its rows per level of the others
     sets = centred.groupingSets([[_G, "_w"]] + [[_G, "_w", k] for k in ks], _G, "_w", *ks).agg(
-        F.grouping_id().alias("_gid"), F.count("*").alias("_n"), F.sum("_y").alias("_y"),
+        F.grouping_id().alias("_gid"), F.count("*").cast("double").alias("_n"), F.sum("_y").alias("_y"),
         *[F.sum(x).alias(x) for x in xs])
-    own = [("1", "_n"), ("y", "_y"), *[(f"n{i}", x) for i, x in enumerate(xs)]]
-    found = [F.when(F.col("_gid") == _gid_for(["_w", *ks], ["_w"]), F.struct(
-        F.lit(t).alias("t"), F.col(c).cast("double").alias("s"))) for t, c in own]
-    found += [F.when(F.col("_gid") == _gid_for(["_w", *ks], ["_w", k]), F.struct(
-        term[k].alias("t"), F.col("_n").cast("double").alias("s"))) for k in ks]
-    levels = (sets.select(_G, "_w", F.explode(F.array(*found)).alias("e")).filter("e is not null")
-              .groupBy(_G, "_w").agg(F.max(F.when(F.col("e.t") == "1", F.col("e.s"))).alias("_n"),
-                                     F.collect_list("e").alias("_sums")).persist(StorageLevel.MEMORY_AND_DISK))
-    terms = F.filter("_sums", lambda e: e.t != "1")
-    products = F.flatten(F.transform(terms, lambda a: F.transform(
-        F.filter(terms, lambda b: b.t >= a.t), lambda b: _entry(a.t, b.t, a.s * b.s / F.col("_n")))))
-    parts.append(entries(levels, "level", products).groupBy(_G, "part", "t1", "t2").agg(F.sum("v").alias("v")))
+    whole_level = F.col("_gid") == _gid_for(["_w", *ks], ["_w"])
+    other = F.coalesce(F.lit(None).cast("string"), *[
+        F.when(F.col("_gid") == _gid_for(["_w", *ks], ["_w", k]), term[k]) for k in ks])
+    levels = sets.withColumn("_t", other).groupBy(_G, "_w").agg(
+        *[F.max(F.when(whole_level, F.col(c))).alias(c) for c in ("_n", "_y", *xs)],
+        F.collect_list(F.when(F.col("_t").isNotNull(), F.struct(F.col("_t").alias("t"), F.col("_n").alias("s"))))
+        .alias("_others")).persist(StorageLevel.MEMORY_AND_DISK)
+    if pairs:
+        sums = levels.groupBy(_G).agg(*[F.sum(v / F.col("_n")).alias(f"_s{i}") for i, (_, _, v) in enumerate(pairs)])
+        parts.append(entries(sums, "level", F.array(*[_entry(F.lit(t1), F.lit(t2), F.col(f"_s{i}"))
+                                                      for i, (t1, t2, _) in enumerate(pairs)])))
+    if ks:
+        products = F.flatten(F.transform("_others", lambda a: F.concat(
+            F.array(_entry(a.t, F.lit("y"), a.s * F.col("_y") / F.col("_n")),
+                    *[_entry(F.lit(f"n{i}"), a.t, a.s * F.col(x) / F.col("_n")) for i, x in enumerate(xs)]),
+            F.transform(F.filter("_others", lambda b: b.t >= a.t),
+                        lambda b: _entry(a.t, b.t, a.s * b.s / F.col("_n"))))))
+        parts.append(entries(levels, "level", products).groupBy(_G, "part", "t1", "t2").agg(F.sum("v").alias("v")))
 
     moments = parts[0]
     for part in parts[1:]:
@@ -188,7 +194,9 @@ def fit_least_squares(df: DataFrame, target: str, numeric_cols: list[str],
     effects = coefs.filter("col is not null").select(
         _G, F.element_at(names, F.col("col").cast("int") + 1).alias("col"), "level", "coef")
     if wide is not None:
-        left = levels.select(_G, "_w", "_n", F.explode("_sums").alias("e")).select(
+        own = [("1", "_n"), ("y", "_y"), *[(f"n{i}", x) for i, x in enumerate(xs)]]
+        sums = F.array(*[F.struct(F.lit(t).alias("t"), F.col(c).alias("s")) for t, c in own])
+        left = levels.select(_G, "_w", "_n", F.explode(F.concat(sums, "_others")).alias("e")).select(
             _G, "_w", "_n", F.col("e.t").alias("term"), "e.s").join(coefs.select(_G, "term", "coef"), [_G, "term"])
         own = left.groupBy(_G, "_w").agg((-F.sum(F.col("s") * F.col("coef")) / F.max("_n")).alias("coef"))
         effects = effects.unionByName(own.select(_G, F.lit(wide).alias("col"), F.col("_w").alias("level"), "coef"))
