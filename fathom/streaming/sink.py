@@ -16,8 +16,11 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ..session import prepare_session
+
 _BATCH = re.compile(r"^b-(\d{12})-[0-9a-f]+$")
 BATCH_COL = "_batch_id"
+STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def _fs(spark: SparkSession, path: str):
@@ -67,14 +70,18 @@ def latest_per_key(rows: DataFrame, keys: list[str]) -> DataFrame:
     return rows.withColumn("_rn", F.row_number().over(w)).filter("_rn = 1").drop("_rn", BATCH_COL)
 
 
-def table_stream(spark: SparkSession, data_dir: str, name: str, files_per_batch: int = 1) -> DataFrame:
+def table_stream(spark: SparkSession, data_dir: str, name: str, bytes_per_batch: int = 64 << 30) -> DataFrame:
     """Read ``<data_dir>/<name>.parquet`` and what arrives as ``<name>-*.parquet`` as a stream.
 
-    Each may be one file or a folder of part files.
+    Each may be one file or a folder of part files.  A micro-batch takes as many
+    files as make up about ``bytes_per_batch``, so a backlog of small files needs few batches.
     """
+    prepare_session(spark)
+    # the state of a long-lived stream outgrows the heap of its executors; this store spills to their disks
+    spark.conf.set("spark.sql.streaming.stateStore.providerClass", STATE_STORE)
     schema = spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet").schema
     return (spark.readStream.schema(schema)
-            .option("maxFilesPerTrigger", files_per_batch)
+            .option("maxBytesPerTrigger", bytes_per_batch)
             .parquet(f"{data_dir.rstrip('/')}/{name}{{,-*}}.parquet"))
 
 

@@ -12,12 +12,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.values import as_number, is_finite, kind_of
+from ..functions.values import FLOAT_TYPES, as_number, is_finite, kind_of
 from ..operators.cleaning import normalize
 from ..plans.lineage import manifest_columns, manifest_state
 from ..plans.requests import validated
 from ..session import new_run_dir
-from .sink import commit_batch, latest_per_key, read_batches, run_available, table_stream
+from .sink import BATCH_COL, commit_batch, latest_per_key, read_batches, run_available, table_stream
 
 
 def _upsert_sink(table_dir: str):
@@ -54,21 +54,26 @@ def profile_stream(spark: SparkSession, data_dir: str, root: str | None = None)
     for name in stream.columns:
         ranged = kind_of(stream.schema[name].dataType) in ("numeric", "time")
         num = as_number(stream, name)
-        entries.append(F.struct(F.lit(name).alias("column_name"), F.col(name).cast("string").alias("value"),
+        # adding 0.0 turns -0.0 into 0.0, as both are one value
+        value = F.col(name) + F.lit(0.0) if isinstance(stream.schema[name].dataType, FLOAT_TYPES) else F.col(name)
+        entries.append(F.struct(F.lit(name).alias("column_name"), value.cast("string").alias("value"),
                                 (F.when(is_finite(num), num) if ranged else F.lit(None).cast("double")).alias("num")))
     cells = stream.select(F.explode(F.array(*entries)).alias("c")).select("c.*")
     state = cells.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n"), F.max("num").alias("num"))
     writer = state.writeStream.outputMode("update").foreachBatch(_upsert_sink(f"{root}/state"))
     run_available(writer, f"{root}/checkpoint")
-    rows = latest_per_key(read_batches(spark, f"{root}/state"), ["column_name", "value"])
+    names = spark.range(1).select(F.explode(F.array(*[F.lit(c) for c in stream.columns])).alias("column_name"))
+    counts = read_batches(spark, f"{root}/state", "column_name string, value string, n bigint, num double")
+    if counts is None:  # nothing has arrived yet
+        counts = spark.createDataFrame([], f"column_name string, value string, n bigint, num double, {BATCH_COL} bigint")
+    rows = names.join(latest_per_key(counts, ["column_name", "value"]), on="column_name", how="left")
     has = F.col("value").isNotNull()
-    prof = rows.groupBy("column_name").agg(
+    return rows.groupBy("column_name").agg(
         F.sum(F.when(has, F.col("n")).otherwise(0)).cast("bigint").alias("n_values"),
-        F.sum(F.when(~has, F.col("n")).otherwise(0)).cast("bigint").alias("n_null"),
+        F.coalesce(F.sum(F.when(~has, F.col("n"))), F.lit(0)).cast("bigint").alias("n_null"),
         F.count_if(has).cast("bigint").alias("n_distinct"),
         F.min("num").alias("min_value"), F.max("num").alias("max_value"),
         (F.sum(F.col("num") * F.col("n")) / F.sum(F.when(F.col("num").isNotNull(), F.col("n")))).alias("mean"))
-    return prof
 
 
 def job_status_stream(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:

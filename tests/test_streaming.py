@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import tempfile
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from compare import assert_same_rows
 from fathom.plans import lineage, measurements, requests, services, uploads
@@ -26,14 +28,13 @@ def split_table(src_dir: str, name: str, parts: int) -> tuple[str, list]:
     return out, list(zip(names, chunks))
 
 
-def run_in_two_starts(spark, src_dir, name, job):
+def run_file_by_file(spark, src_dir, name, job):
     folder, files = split_table(src_dir, name, 3)
     root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    pq.write_table(files[0][1], os.path.join(folder, files[0][0]))
-    job(spark, folder, root=root)                       # first start sees one file
-    for fname, chunk in files[1:]:
+    for fname, chunk in files:  # each start resumes the stream and finds one more file
         pq.write_table(chunk, os.path.join(folder, fname))
-    return job(spark, folder, root=root), folder        # restart picks up the rest
+        result = job(spark, folder, root=root)
+    return result, folder
 
 
 CASES = [
@@ -48,7 +49,7 @@ CASES = [
 
 @pytest.mark.parametrize("name,job,batch", CASES, ids=[c[1].__name__ for c in CASES])
 def test_stream_equals_batch(spark, data_dir, name, job, batch):
-    got, folder = run_in_two_starts(spark, data_dir, name, job)
+    got, folder = run_file_by_file(spark, data_dir, name, job)
     full = spark.read.parquet(*[os.path.join(folder, f) for f in os.listdir(folder)])
     if name == "samples" and job is streams.clean_stream:
         want = measurements.cleaning.clean_rows(full)
@@ -57,7 +58,6 @@ def test_stream_equals_batch(spark, data_dir, name, job, batch):
     elif name == "lineage_records":
         want = lineage.manifest(full)
     elif name == "service_updates":
-        from pyspark.sql import functions as F
         ups = full.dropDuplicates(["update_id"])
         want = ups.groupBy("job_id").agg(F.max(F.struct("reported_at", "update_id", "status")).alias("l"),
                                          F.count("*").alias("n")).select(
@@ -77,3 +77,57 @@ def test_table_in_a_folder_of_part_files(spark, small_dir):
     spark.read.parquet(f"{small_dir}/samples.parquet").repartition(3).write.parquet(f"{folder}/samples.parquet")
     got = streams.clean_stream(spark, folder)
     assert got.count() == measurements.cleaned_samples(spark, small_dir).count() > 0
+
+
+EMPTY = [(name, job) for name, job, _ in CASES]
+
+
+@pytest.mark.parametrize("name,job", EMPTY, ids=[job.__name__ for _, job in EMPTY])
+def test_table_without_rows(spark, small_dir, name, job):
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    spark.read.parquet(f"{small_dir}/{name}.parquet").limit(0).write.parquet(f"{folder}/{name}.parquet")
+    got = [tuple(r) for r in job(spark, folder).collect()]
+    if job is streams.profile_stream:
+        assert_same_rows(got, [tuple(r) for r in measurements.samples_profile(spark, folder).collect()])
+        assert len(got) == 15
+    else:
+        assert got == []
+
+
+def test_zeros_of_either_sign_are_one_value(spark, small_dir):
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    rows = spark.read.parquet(f"{small_dir}/samples.parquet").limit(2)
+    zeros = rows.withColumn("ph", F.when(F.monotonically_increasing_id() % 2 == 0, -0.0).otherwise(0.0))
+    zeros.coalesce(1).write.parquet(f"{folder}/samples.parquet")
+    distinct = {r.column_name: r.n_distinct for r in streams.profile_stream(spark, folder).collect()}
+    assert distinct["ph"] == 1
+
+
+def made_up_lines(rows):
+    """Upload lines: (line_id, upload_id, line_no, line, day); all of one made-up file."""
+    return [(i, u, "db/analysis-1/raw/f.txt", n, text, dt.datetime(2026, 1, day)) for i, u, n, text, day in rows]
+
+
+def test_late_line_gives_a_file_back_to_its_other_upload(spark, small_dir, monkeypatch):
+    schema = spark.read.parquet(f"{small_dir}/raw_lines.parquet").schema
+    folder, root = (tempfile.mkdtemp(prefix="run-", dir="/tmp") for _ in range(2))
+
+    def arrive(name, rows):
+        spark.createDataFrame(made_up_lines(rows), schema).coalesce(1).write.parquet(f"{folder}/{name}.parquet")
+        return sorted((r.line_no, r.name) for r in upload_stream.incremental_load(spark, folder, root).collect())
+
+    assert arrive("raw_lines", [(1, 7, 1, "ann 30 5", 3), (2, 7, 2, "bad", 3)]) == [(1, "ann")]
+    assert arrive("raw_lines-1", [(3, 8, 1, "bob 31 6", 5)]) == [(1, "bob")]
+    assert upload_stream.quarantined_so_far(spark, root).count() == 0  # the bad line's upload is replaced
+    # a line of the second upload that was received first makes that upload the older one
+    assert arrive("raw_lines-2", [(4, 8, 2, "cid 32 7", 1), (1, 7, 1, "ann 30 5", 3)]) == [(1, "ann")]
+    assert [r.line_no for r in upload_stream.quarantined_so_far(spark, root).collect()] == [2]
+
+    # loading itself never reads what earlier batches stored
+    def unread(*_):
+        raise AssertionError("stored rows were read")
+    with monkeypatch.context() as patch:
+        patch.setattr(upload_stream, "read_batches", unread)
+        with pytest.raises(AssertionError):
+            arrive("raw_lines-3", [(5, 7, 3, "dee 33 8", 4)])
+    assert upload_stream.loaded_so_far(spark, root).count() == 2
