@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from ..operators import charts, cleaning, models, profile
 from ..operators.features import prepare_features
+from ..operators.grouped_kmeans import fit_kmeans, nearest_centre
 from ..session import checkpoint_dir, new_run_dir, read_table
 
 SAMPLE_LIMIT = 0.56  # the sample playbook's max-shrink
@@ -245,14 +246,19 @@ def cluster_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def kmeans_sweep(spark: SparkSession, data_dir: str, ks: range = range(2, 11)) -> DataFrame:
-    """Within-cluster cost of k-means for each k, to choose k."""
-    cleaned = shared_cleaned_samples(spark, data_dir).select(*MEASURES)
-    parts = []
-    for k in ks:
-        res = models.cluster(cleaned, None, k=k, features=MEASURES)
-        parts.append(charts.within_cluster_cost(res.predictions, "prediction", MEASURES)
-                     .select(F.lit(k).alias("k"), "n_rows", "cost"))
-    return _union(parts).checkpoint(eager=True)
+    """Within-cluster cost of k-means for each k, to choose k; each pass over the rows serves every k."""
+    cleaned = shared_cleaned_samples(spark, data_dir)
+    models_wanted = spark.createDataFrame([(k,) for k in ks], "k int")
+    return fit_kmeans(cleaned, MEASURES, models_wanted).select("k", "n_rows", "cost")
+
+
+def per_dataset_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """k-means within each loaded dataset, k = its number of vessel classes, all fitted together."""
+    cleaned = shared_cleaned_samples(spark, data_dir)
+    wanted = cleaned.groupBy("dataset").agg(F.count_distinct("vessel_class").cast("int").alias("k"))
+    fitted = fit_kmeans(cleaned, MEASURES, wanted, "dataset").select("dataset", "k", "centres")
+    return cleaned.join(fitted, "dataset").select(
+        "dataset", "sample_id", "vessel_class", "k", nearest_centre(MEASURES).alias("cluster"))
 
 
 def _union(parts: list[DataFrame]) -> DataFrame:

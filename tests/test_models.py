@@ -7,7 +7,8 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from fathom.operators import models
+from fathom.operators import charts, models
+from fathom.operators.grouped_kmeans import fit_kmeans, nearest_centre
 from fathom.plans import measurements
 
 
@@ -137,6 +138,49 @@ def test_kmeans_finds_separate_groups(spark):
     assert out.groupby("kind")["prediction"].nunique().tolist() == [1] * 4 and out["prediction"].nunique() == 4
 
 
+def _lloyd(points, centres):
+    """k-means in plain numpy, from given centres until nothing changes; the cost of the result."""
+    for _ in range(100):
+        nearest = ((points[:, None] - centres) ** 2).sum(axis=2).argmin(axis=1)
+        centres = np.array([points[nearest == c].mean(axis=0) if (nearest == c).any() else centres[c]
+                            for c in range(len(centres))])
+    return ((points - centres[nearest]) ** 2).sum()
+
+
+def test_kmeans_of_many_datasets_at_once(spark):
+    # made-up datasets: four far groups of points, one row only, copies of one point, and noise
+    rng = np.random.default_rng(5)
+    corner = rng.integers(0, 4, 3000)
+    frames = {"corners": np.column_stack([corner // 2 * 50, corner % 2 * 50]) + rng.normal(size=(3000, 2)),
+              "single": np.array([[3.0, 4.0]]), "copies": np.full((50, 2), 7.0), "noise": rng.normal(size=(400, 2))}
+    pdf = pd.concat([pd.DataFrame(x, columns=["a", "b"]).assign(g=g) for g, x in frames.items()])
+    df = spark.createDataFrame(pdf.sample(frac=1, random_state=1)).repartition(5)
+    wanted = spark.createDataFrame([(g, k) for g in frames for k in (1, 4)] + [("no rows", 2)], "g string, k int")
+    fitted = fit_kmeans(df, ["a", "b"], wanted, "g", passes=60)
+    found = {(r.g, r.k): r for r in fitted.collect()}
+    assert set(found) == {(g, k) for g in frames for k in (1, 4)}
+    for (g, k), r in found.items():
+        x, centres = frames[g], np.array(r.centres)
+        assert r.n_rows == len(x) == sum(r.sizes)
+        # the result is stable: going on from its centres changes nothing
+        assert r.cost == pytest.approx(_lloyd(x, centres), rel=1e-3, abs=1e-6)
+        if k == 1:
+            np.testing.assert_allclose(centres[0], x.mean(axis=0), atol=1e-9)
+    assert found["corners", 4].cost < 2.2 * 3000  # the variance within the corners
+    assert len(found["single", 4].centres) == len(found["copies", 4].centres) == 1
+    rows = df.join(fitted.filter("k = 4"), "g").select("g", "a", "b", nearest_centre(["a", "b"]).alias("c")).toPandas()
+    corners = rows[rows.g == "corners"]
+    assert corners.groupby([corners.a > 25, corners.b > 25])["c"].nunique().tolist() == [1] * 4
+
+
+def test_kmeans_sweep_costs_no_more_than_single_fits(spark, cleaned, data_dir):
+    sweep = {r.k: r for r in measurements.kmeans_sweep(spark, data_dir, ks=range(2, 7)).collect()}
+    for k in (2, 6):
+        single = models.cluster(cleaned, None, k=k, features=measurements.MEASURES).predictions
+        n, cost = charts.within_cluster_cost(single, "prediction", measurements.MEASURES).first()
+        assert sweep[k].n_rows == n and sweep[k].cost < 1.15 * cost
+
+
 def test_kmeans_sweep_gets_cheaper(spark, small_dir):
     sweep = {r.k: r.cost for r in measurements.kmeans_sweep(spark, small_dir, ks=range(1, 4)).collect()}
     assert sweep[3] < 0.9 * sweep[1] and sweep[2] < 0.95 * sweep[1]
