@@ -99,13 +99,21 @@ def _entry(t1, t2, value) -> F.Column:
     return F.struct(t1.alias("t1"), t2.alias("t2"), value.cast("double").alias("v"))
 
 
-def fit_least_squares(df: DataFrame, target: str, numeric_cols: list[str],
-                      cat_cols: list[str], group_col: str | None = None,
-                      rcond: float = 1e-10) -> LinearModel:
-    """Fit y = b0 + sum b_i x_i + sum a_level [c = level] by least squares.
+@dataclass
+class _Sums:
+    """What a fit needs to know of its rows."""
 
-    Rows with a null target or feature must be removed by the caller.
-    """
+    moments: DataFrame  # entries of each group's normal equations
+    levels: DataFrame  # sums of each level of the widest category
+    wide: str | None  # that category
+    kept: list[DataFrame]  # persisted tables, to be released after the fit
+
+    def release(self) -> None:
+        for frame in self.kept:
+            frame.unpersist()
+
+
+def _sums(df: DataFrame, target: str, numeric_cols: list[str], cat_cols: list[str], group_col: str | None) -> _Sums:
     wide = _widest(df, cat_cols)
     narrow = {f"_k{j}": c for j, c in enumerate(cat_cols) if c != wide}
     ks = list(narrow)
@@ -134,11 +142,10 @@ def fit_least_squares(df: DataFrame, target: str, numeric_cols: list[str],
     parts = [entries(means, "fact", F.array(*[_entry(F.lit(t), F.lit(t), F.col(c)) for t, c in facts]))]
     # pass 2: products of numbers with each other and with the target, one row per group
     pairs = [(f"n{a}", f"n{b}", F.col(xs[a]) * F.col(xs[b])) for a in range(p) for b in range(a, p)]
-    pairs += [(f"n{a}", "y", F.col(xs[a]) * F.col("_y")) for a in range(p)]
-    if pairs:
-        sums = centred.groupBy(_G).agg(*[F.sum(v).alias(f"_s{i}") for i, (_, _, v) in enumerate(pairs)])
-        parts.append(entries(sums, "whole", F.array(*[_entry(F.lit(t1), F.lit(t2), F.col(f"_s{i}"))
-                                                      for i, (t1, t2, _) in enumerate(pairs)])))
+    pairs += [(f"n{a}", "y", F.col(xs[a]) * F.col("_y")) for a in range(p)] + [("y", "y", F.col("_y") * F.col("_y"))]
+    sums = centred.groupBy(_G).agg(*[F.sum(v).alias(f"_s{i}") for i, (_, _, v) in enumerate(pairs)])
+    parts.append(entries(sums, "whole", F.array(*[_entry(F.lit(t1), F.lit(t2), F.col(f"_s{i}"))
+                                                  for i, (t1, t2, _) in enumerate(pairs)])))
     # pass 3: sums by level of the smaller categories, and counts of their pairs
     term = {k: F.concat(F.lit(f"c{k[2:]}="), F.col(k)) for k in ks}
     if ks:
@@ -165,10 +172,9 @@ def fit_least_squares(df: DataFrame, target: str, numeric_cols: list[str],
         *[F.max(F.when(whole_level, F.col(c))).alias(c) for c in ("_n", "_y", *xs)],
         F.collect_list(F.when(F.col("_t").isNotNull(), F.struct(F.col("_t").alias("t"), F.col("_n").alias("s"))))
         .alias("_others")).persist(StorageLevel.MEMORY_AND_DISK)
-    if pairs:
-        sums = levels.groupBy(_G).agg(*[F.sum(v / F.col("_n")).alias(f"_s{i}") for i, (_, _, v) in enumerate(pairs)])
-        parts.append(entries(sums, "level", F.array(*[_entry(F.lit(t1), F.lit(t2), F.col(f"_s{i}"))
-                                                      for i, (t1, t2, _) in enumerate(pairs)])))
+    sums = levels.groupBy(_G).agg(*[F.sum(v / F.col("_n")).alias(f"_s{i}") for i, (_, _, v) in enumerate(pairs)])
+    parts.append(entries(sums, "level", F.array(*[_entry(F.lit(t1), F.lit(t2), F.col(f"_s{i}"))
+                                                  for i, (t1, t2, _) in enumerate(pairs)])))
     if ks:
         products = F.flatten(F.transform("_others", lambda a: F.concat(
             F.array(_entry(a.t, F.lit("y"), a.s * F.col("_y") / F.col("_n")),
@@ -180,9 +186,23 @@ def fit_least_squares(df: DataFrame, target: str, numeric_cols: list[str],
     moments = parts[0]
     for part in parts[1:]:
         moments = moments.unionByName(part)
+    return _Sums(moments, levels, wide, [levels, centred, means])
+
+
+def fit_least_squares(df: DataFrame, target: str, numeric_cols: list[str],
+                      cat_cols: list[str], group_col: str | None = None,
+                      rcond: float = 1e-10) -> LinearModel:
+    """Fit y = b0 + sum b_i x_i + sum a_level [c = level] by least squares.
+
+    Rows with a null target or feature must be removed by the caller.
+    """
+    found = _sums(df, target, numeric_cols, cat_cols, group_col)
+    levels, wide = found.levels, found.wide
+    p = len(numeric_cols)
+    xs = [f"_x{i}" for i in range(p)]
     # a written-out table of coefficients, so that later joins don't fit again
     checkpoint_dir(df.sparkSession)
-    solved = moments.groupBy(_G).applyInPandas(
+    solved = found.moments.groupBy(_G).applyInPandas(
         lambda pdf: _solve_group(pdf, p, rcond), schema=_COEF_SCHEMA).persist(StorageLevel.MEMORY_AND_DISK)
     coefs = solved.checkpoint()  # of persisted rows, or each system would be solved twice
     solved.unpersist()
@@ -201,11 +221,46 @@ def fit_least_squares(df: DataFrame, target: str, numeric_cols: list[str],
         own = left.groupBy(_G, "_w").agg((-F.sum(F.col("s") * F.col("coef")) / F.max("_n")).alias("coef"))
         effects = effects.unionByName(own.select(_G, F.lit(wide).alias("col"), F.col("_w").alias("level"), "coef"))
     effects = effects.checkpoint()
-    for frame in (levels, centred, means):
-        frame.unpersist()
+    found.release()
     return LinearModel(numeric, effects, list(numeric_cols), list(cat_cols), group_col)
 
 
+def errors_without_columns(df: DataFrame, target: str, numeric_cols: list[str], cat_cols: list[str],
+                           group_col: str | None = None, rcond: float = 1e-10) -> DataFrame:
+    """Root mean squared error of the least-squares fit, and of the fit without each column.
+
+    One row per column (and group): ``column_name``, ``rmse`` and ``rmse_without``.  No row is predicted: the errors
+    follow from the sums that a fit needs anyway.  One set of sums serves all columns but the category that
+    it eliminates; a second set, without that category, serves this one.  A table without rows gives none.
+    """
+    p, cats = len(numeric_cols), list(cat_cols)
+
+    def errors(found: _Sums, used: list[str], left_out: list[str | None]) -> DataFrame:
+        # a fit's terms are named by the places of their columns
+        places = {c: f"n{i}" for i, c in enumerate(numeric_cols)} | {c: f"c{i}=" for i, c in enumerate(used)}
+        names = [(c, places.get(c)) for c in left_out]
+        return found.moments.groupBy(_G).applyInPandas(
+            lambda pdf: _errors(pdf, p, names, rcond), f"{_G} string, column_name string, error double")
+
+    first = _sums(df, target, numeric_cols, cats, group_col)
+    parts, used = [first], errors(first, cats, [None, *[c for c in numeric_cols + cats if c != first.wide]])
+    if first.wide is not None:
+        others = [c for c in cats if c != first.wide]
+        parts.append(_sums(df, target, numeric_cols, others, group_col))
+        without = errors(parts[1], others, [None]).withColumn("column_name", F.lit(first.wide))
+        used = used.unionByName(without)
+    checkpoint_dir(df.sparkSession)
+    held = used.persist(StorageLevel.MEMORY_AND_DISK)
+    found = held.checkpoint()
+    held.unpersist()
+    for part in parts:
+        part.release()
+    whole = found.filter("column_name is null").select(_G, F.col("error").alias("rmse"))
+    name = [] if group_col is None else [F.col(_G).alias(group_col)]
+    return found.filter("column_name is not null").join(whole, _G).select(
+        *name, "column_name", "rmse", F.col("error").alias("rmse_without"))
+
+
 def _gid_for(all_cols: list[str], kept: list[str]) -> int:
     """grouping_id over (_grp, *all_cols): a bit is set for each column left out."""
     cols = [_G] + all_cols
@@ -215,9 +270,8 @@ def _gid_for(all_cols: list[str], kept: list[str]) -> int:
     return gid
 
 
-def _solve_group(pdf: pd.DataFrame, p: int, rcond: float) -> pd.DataFrame:
-    """Solve one group's normal equations, relative to the levels' means, with a minimum-norm solution."""
-    g = pdf["_grp"].iloc[0]
+def _system(pdf: pd.DataFrame, p: int) -> tuple[dict, list[str], np.ndarray, np.ndarray, np.ndarray]:
+    """One group's means, terms, sums of products, the same relative to the levels' means, and each term's scale."""
     facts = {t: v for part, t, v in zip(pdf["part"], pdf["t1"], pdf["v"]) if part == "fact"}
     whole, level = pdf[pdf["part"] == "whole"], pdf[pdf["part"] == "level"]
     terms = [f"n{i}" for i in range(p)] + sorted(t for t in set(whole["t1"]) if t.startswith("c"))
@@ -230,16 +284,40 @@ def _solve_group(pdf: pd.DataFrame, p: int, rcond: float) -> pd.DataFrame:
         return out
 
     total = products(whole)
-    system = total - products(level)
-    means = np.array([facts[t] for t in terms[:p]] + list(np.diag(total)[p:-1] / facts["n"]))
     # each column in units of its own spread: what hardly varies within the levels has no effect of its own
     spread = np.diag(total)[:-1].copy()
-    spread[p:] -= facts["n"] * means[p:] ** 2
+    spread[p:] -= spread[p:] ** 2 / facts["n"]
     scale = np.where(spread > 0, 1 / np.sqrt(np.where(spread > 0, spread, 1)), 0)
+    return facts, terms, total, total - products(level), scale
+
+
+def _directions(system: np.ndarray, scale: np.ndarray, rcond: float) -> tuple[np.ndarray, np.ndarray]:
+    """Independent directions of the scaled columns, each in units of its own length, and the target along them."""
     values, vectors = np.linalg.eigh(system[:-1, :-1] * np.outer(scale, scale))
-    kept = values > rcond * max(len(terms), 1)
-    vectors = vectors[:, kept]
-    beta = scale * (vectors @ ((vectors.T @ (system[:-1, -1] * scale)) / values[kept]))
+    kept = values > rcond * max(len(scale), 1)
+    unit = vectors[:, kept] / np.sqrt(values[kept])
+    return unit, unit.T @ (system[:-1, -1] * scale)
+
+
+def _errors(pdf: pd.DataFrame, p: int, left_out: list[tuple[str | None, str | None]], rcond: float) -> pd.DataFrame:
+    """One group's error of the fit without each of the named columns (null: with all)."""
+    facts, terms, _, system, scale = _system(pdf, p)
+    rows = []
+    for name, place in left_out:
+        used = [i for i, t in enumerate(terms) if place is None or not (t == place or (
+            place.endswith("=") and t.startswith(place)))]
+        _, along = _directions(system[np.ix_([*used, -1], [*used, -1])], scale[used], rcond)
+        rows.append((pdf[_G].iloc[0], name, float(np.sqrt(max(system[-1, -1] - along @ along, 0.0) / facts["n"]))))
+    return pd.DataFrame(rows, columns=[_G, "column_name", "error"])
+
+
+def _solve_group(pdf: pd.DataFrame, p: int, rcond: float) -> pd.DataFrame:
+    """Solve one group's normal equations, relative to the levels' means, with a minimum-norm solution."""
+    g = pdf["_grp"].iloc[0]
+    facts, terms, total, system, scale = _system(pdf, p)
+    means = np.array([facts[t] for t in terms[:p]] + list(np.diag(total)[p:-1] / facts["n"]))
+    unit, along = _directions(system, scale, rcond)
+    beta = scale * (unit @ along)
     average = float(beta[p:] @ means[p:])
     rows = [("b0", None, None, float(facts["y"] - beta @ means)), ("y", None, None, -1.0), ("1", None, None, -average)]
     rows += [(t, None, None, float(b)) for t, b in zip(terms[:p], beta)]

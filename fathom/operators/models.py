@@ -32,9 +32,9 @@ from pyspark.sql import functions as F
 
 from ..functions.algorithms import CLASSIFIERS, CLUSTERERS, DEFAULT_ALGORITHMS, REGRESSORS
 from ..functions.values import find_column, kind_of
-from .features import FEATURES, feature_spec, featurizer, helper_columns
+from .features import FEATURES, FeatureSpec, feature_spec, featurizer, helper_columns
 from .fourier import RandomFourierFeatures
-from .least_squares import LinearModel, fit_least_squares
+from .least_squares import errors_without_columns, fit_least_squares
 
 SEED = 42
 HIDDEN_UNITS = 32  # of the multilayer perceptron, unless the caller names another number
@@ -164,6 +164,25 @@ def _exact_linear(algorithm: str, params: dict) -> bool:
     return False
 
 
+def _with_seconds(df: DataFrame, spec: FeatureSpec) -> DataFrame:
+    """Add a column ``_num_<c>`` of epoch seconds for each time column."""
+    return df.select("*", *[(F.unix_micros(F.col(c).cast("timestamp")) / 1e6).alias(f"_num_{c}") for c in spec.times])
+
+
+def _least_squares_numbers(spec: FeatureSpec) -> list[str]:
+    if spec.arrays:
+        raise TypeError("array features are not supported by the exact least-squares path")
+    return spec.numeric + [f"_num_{c}" for c in spec.times]
+
+
+def feature_losses(df: DataFrame, column: str, exclude: list[str] = ()) -> DataFrame:
+    """Per feature column: the error of the linear regression of ``column`` with all features, and without this one."""
+    target = find_column(df, column)
+    spec = feature_spec(df, target, exclude)
+    found = errors_without_columns(_with_seconds(df, spec), target, _least_squares_numbers(spec), spec.text)
+    return found.replace({f"_num_{c}": c for c in spec.times}, subset=["column_name"]) if spec.times else found
+
+
 def regress(df: DataFrame, column: str, algorithm: Any = None, exclude: list[str] = (),
             features: list[str] | None = None, train: DataFrame | None = None,
             group_col: str | None = None, **params) -> ModelResult:
@@ -180,14 +199,9 @@ def regress(df: DataFrame, column: str, algorithm: Any = None, exclude: list[str
         raise TypeError(f"regression target {target!r} must be numeric")
 
     if _exact_linear(algorithm, params):
-        if spec.arrays:
-            raise TypeError("array features are not supported by the exact least-squares path")
-        def num_view(frame: DataFrame) -> DataFrame:
-            return frame.select("*", *[(F.unix_micros(F.col(c).cast("timestamp")) / 1e6).alias(f"_num_{c}")
-                                       for c in spec.times])
-        numeric = spec.numeric + [f"_num_{c}" for c in spec.times]
-        model = fit_least_squares(num_view(train), target, numeric, spec.text, group_col)
-        out = model.predict(num_view(df)).select(*df.columns, "prediction")
+        numeric = _least_squares_numbers(spec)
+        model = fit_least_squares(_with_seconds(train, spec), target, numeric, spec.text, group_col)
+        out = model.predict(_with_seconds(df, spec)).select(*df.columns, "prediction")
         return ModelResult(out, model, algorithm)
 
     if group_col:

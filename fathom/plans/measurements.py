@@ -210,6 +210,12 @@ def per_dataset_yield_models(spark: SparkSession, data_dir: str) -> DataFrame:
     return res.predictions.select("dataset", "sample_id", "yield_kg", F.col("prediction").cast("double"))
 
 
+def yield_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much worse the linear regression fits yields without each of the measurements and categories."""
+    cleaned = shared_cleaned_samples(spark, data_dir)
+    return models.feature_losses(cleaned, "yield_kg", exclude=IDS)
+
+
 SCORING_CUTOFF = "2026-05-01 00:00:00"
 
 

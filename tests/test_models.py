@@ -75,6 +75,34 @@ def test_regress_linear_matches_numpy(spark, small_dir):
     np.testing.assert_allclose(merged["prediction"], merged["want"], rtol=1e-6, atol=1e-5)
 
 
+def test_yield_drivers_match_numpy(spark, small_dir):
+    got = {r.column_name: r for r in measurements.yield_drivers(spark, small_dir).collect()}
+    rows = measurements.cleaned_samples(spark, small_dir).toPandas()
+    rows["collected_at"] = (rows["collected_at"] - pd.Timestamp("2026-01-01")).dt.total_seconds()
+    cats = ["vessel", "vessel_class", "site"]
+    numeric = [*measurements.MEASURES, "quality", "collected_at"]
+
+    def rmse(without=None):
+        fit = _fitted(rows, "yield_kg", [c for c in numeric if c != without], [c for c in cats if c != without])
+        return np.sqrt(np.mean((fit - rows["yield_kg"]) ** 2))
+
+    assert set(got) == {*cats, *numeric}
+    for name, r in got.items():
+        assert r.rmse == pytest.approx(rmse(), rel=1e-7) and r.rmse_without == pytest.approx(rmse(name), rel=1e-7)
+
+
+def test_losses_of_collinear_columns_and_of_no_rows(spark):
+    # made up: x2 repeats x1 in other units, so neither is missed alone; c is the only category
+    rng = np.random.default_rng(8)
+    pdf = pd.DataFrame({"x1": rng.normal(size=200), "c": rng.choice(["a", "b"], 200)})
+    pdf["x2"], pdf["y"] = pdf["x1"] * 1000 + 3, pdf["x1"] + (pdf["c"] == "a") * 5 + rng.normal(size=200)
+    df = spark.createDataFrame(pdf)
+    got = {r.column_name: r for r in models.feature_losses(df, "y").collect()}
+    assert got["x1"].rmse_without == pytest.approx(got["x1"].rmse) == pytest.approx(got["x2"].rmse_without)
+    assert got["c"].rmse_without > 2 * got["c"].rmse
+    assert models.feature_losses(df.limit(0), "y").count() == 0
+
+
 def test_glm_default_equals_least_squares(spark, small_dir):
     a = measurements.regress_linear(spark, small_dir).toPandas().sort_values(["sample_id", "dataset"])
     b = measurements.regress_glm(spark, small_dir).toPandas().sort_values(["sample_id", "dataset"])
