@@ -57,7 +57,8 @@ def distances_from_archive(files: DataFrame, archive: DataFrame, file_col: str,
     shares = [i / n_pieces for i in range(1, n_pieces)]
     edges = values.groupBy("column_name").agg(
         F.percentile_approx("value", shares, max(10_000, 10 * n_pieces)).alias("_edges"))
-    placed = values.join(edges, "column_name").select(
+    # one row per column with a number for each piece: small however many values there are
+    placed = values.join(F.broadcast(edges), "column_name").select(
         *_VALUE, "n", F.size(F.filter("_edges", lambda e: e < F.col("value"))).alias("piece"))
     theirs = _running(placed, ["column_name"], "archive_").filter("archive_all > 0").withColumnRenamed("n", "archive_n")
 
