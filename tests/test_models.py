@@ -209,6 +209,19 @@ def test_kmeans_sweep_costs_no_more_than_single_fits(spark, cleaned, data_dir):
         assert sweep[k].n_rows == n and sweep[k].cost < 1.15 * cost
 
 
+def test_clusters_of_each_dataset(spark, small_dir):
+    got = measurements.per_dataset_clusters(spark, small_dir).toPandas()
+    rows = measurements.cleaned_samples(spark, small_dir).toPandas()
+    assert len(got) == len(rows) and (got["cluster"] < got["k"]).all() and (got["cluster"] >= 0).all()
+    classes = rows.groupby("dataset")["vessel_class"].nunique()
+    assert (got.groupby("dataset")["k"].first() == classes).all()
+    # the largest dataset's clusters explain a good part of its spread
+    largest = rows[rows.dataset == rows.dataset.mode()[0]].merge(got, on=["dataset", "sample_id", "vessel_class"])
+    within = largest.groupby("cluster")[measurements.MEASURES].transform("mean")
+    spread = ((largest[measurements.MEASURES] - largest[measurements.MEASURES].mean()) ** 2).sum().sum()
+    assert ((largest[measurements.MEASURES] - within) ** 2).sum().sum() < 0.5 * spread
+
+
 def test_kmeans_sweep_gets_cheaper(spark, small_dir):
     sweep = {r.k: r.cost for r in measurements.kmeans_sweep(spark, small_dir, ks=range(1, 4)).collect()}
     assert sweep[3] < 0.9 * sweep[1] and sweep[2] < 0.95 * sweep[1]
