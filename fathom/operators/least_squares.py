@@ -54,12 +54,15 @@ class LinearModel:
     def save(self, path: str) -> None:
         self.numeric.write.parquet(f"{path}/numeric")
         self.levels.write.parquet(f"{path}/levels")
+        columns = [(self.numeric_cols, self.cat_cols, self.group_col)]
+        self.numeric.sparkSession.createDataFrame(
+            columns, "numeric_cols array<string>, cat_cols array<string>, group_col string").write.json(f"{path}/columns")
 
     @classmethod
-    def load(cls, spark: SparkSession, path: str, numeric_cols: list[str],
-             cat_cols: list[str], group_col: str | None = None) -> "LinearModel":
-        return cls(spark.read.parquet(f"{path}/numeric"), spark.read.parquet(f"{path}/levels"),
-                   numeric_cols, cat_cols, group_col)
+    def load(cls, spark: SparkSession, path: str) -> "LinearModel":
+        columns = spark.read.schema("numeric_cols array<string>, cat_cols array<string>, group_col string").json(
+            f"{path}/columns").first()
+        return cls(spark.read.parquet(f"{path}/numeric"), spark.read.parquet(f"{path}/levels"), **columns.asDict())
 
     def predict(self, df: DataFrame, output_col: str = "prediction") -> DataFrame:
         """Add the fitted value; levels unseen in training contribute nothing."""

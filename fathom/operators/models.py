@@ -23,7 +23,7 @@ from pyspark.ml.classification import (
     MultilayerPerceptronClassifier, OneVsRest, RandomForestClassifier,
 )
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import StringIndexer
+from pyspark.ml.feature import IndexToString, SQLTransformer, StringIndexer
 from pyspark.ml.regression import (
     DecisionTreeRegressor, GBTRegressor, GeneralizedLinearRegression, RandomForestRegressor,
 )
@@ -34,11 +34,13 @@ from ..functions.algorithms import CLASSIFIERS, CLUSTERERS, DEFAULT_ALGORITHMS,
 from ..functions.values import find_column, kind_of
 from .features import FEATURES, FeatureSpec, feature_spec, featurizer, helper_columns
 from .fourier import RandomFourierFeatures
-from .least_squares import errors_without_columns, fit_least_squares
+from .least_squares import LinearModel, errors_without_columns, fit_least_squares
 
 SEED = 42
 HIDDEN_UNITS = 32  # of the multilayer perceptron, unless the caller names another number
 
+LEAST_SQUARES = ["linear regression", "generalized linear regression"]  # solved exactly by default
+
 DEFAULT_CLASSIFIER = DEFAULT_ALGORITHMS["classification"]
 DEFAULT_REGRESSOR = DEFAULT_ALGORITHMS["regression"]
 DEFAULT_CLUSTERER = DEFAULT_ALGORITHMS["clustering"]
@@ -127,14 +129,11 @@ def classify(df: DataFrame, column: str, algorithm: Any = None, exclude: list[st
     finally:
         fitted_rows.unpersist()
 
-    featurize = PipelineModel(stages=prep.stages[1:])
-    scored = model.transform(featurize.transform(df))
-    dtype = df.schema[target].dataType
-    label_values = F.array(*[F.lit(v) for v in labels])
-    pred = F.element_at(label_values, F.col("prediction").cast("int") + 1).cast(dtype)
-    keep = [c for c in df.columns]
-    out = scored.select(*keep, pred.alias("prediction"))
-    return ModelResult(out, PipelineModel(stages=[*featurize.stages, model]), algorithm)
+    to_value = IndexToString(inputCol="prediction", outputCol="_class", labels=labels)
+    to_type = SQLTransformer(statement=f"SELECT * EXCEPT (prediction, _class), CAST(_class AS "
+                                       f"{df.schema[target].dataType.simpleString()}) AS prediction FROM __THIS__")
+    pipeline = PipelineModel(stages=[*prep.stages[1:], model, to_value, to_type])
+    return ModelResult(pipeline.transform(df).select(*df.columns, "prediction"), pipeline, algorithm)
 
 
 def _regressor(algorithm: str, params: dict):
@@ -164,6 +163,15 @@ def _exact_linear(algorithm: str, params: dict) -> bool:
     return False
 
 
+def predict_stored(df: DataFrame, path: str, algorithm: str) -> DataFrame:
+    """``df`` with the ``prediction`` of the model of ``algorithm`` that was saved at ``path``."""
+    if algorithm not in LEAST_SQUARES:
+        return PipelineModel.load(path).transform(df).select(*df.columns, "prediction")
+    model = LinearModel.load(df.sparkSession, path)
+    times = [c.removeprefix("_num_") for c in model.numeric_cols if c.startswith("_num_")]
+    return model.predict(_with_seconds(df, FeatureSpec(times=times))).select(*df.columns, "prediction")
+
+
 def _with_seconds(df: DataFrame, spec: FeatureSpec) -> DataFrame:
     """Add a column ``_num_<c>`` of epoch seconds for each time column."""
     return df.select("*", *[(F.unix_micros(F.col(c).cast("timestamp")) / 1e6).alias(f"_num_{c}") for c in spec.times])

@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 from ..operators import charts, cleaning, models, profile
 from ..operators.features import prepare_features
 from ..operators.grouped_kmeans import fit_kmeans, nearest_centre
+from ..operators.selection import FOLD, errors_on_unseen, with_folds
 from ..session import checkpoint_dir, new_run_dir, read_table
+from ..sources.steps import write_step
 
 SAMPLE_LIMIT = 0.56  # the sample playbook's max-shrink
 IDS = ["sample_id", "dataset"]
@@ -231,6 +233,32 @@ def batch_score(spark: SparkSession, data_dir: str, model_dir: str | None = None
     return res.predictions.select(*IDS, "yield_kg", F.col("prediction").cast("double"))
 
 
+FOLDS = 3
+
+
+def choose_models(spark: SparkSession, data_dir: str, root: str | None = None,
+                  classifiers: list[str] = models.CLASSIFIERS, regressors: list[str] = models.REGRESSORS) -> DataFrame:
+    """Errors of every algorithm on datasets it hasn't seen, for quality and for yield.
+
+    The best of each target is fitted on all rows and stored at ``<root>/<target>``, for
+    :func:`fathom.operators.models.predict_stored`.
+    """
+    root = root or new_run_dir(spark, "chosen_models")
+    dealt = with_folds(cleaned_samples(spark, data_dir), "dataset", FOLDS).hint("rebalance", FOLD)
+    rows = spark.read.parquet(write_step(dealt, root, "rows", [FOLD]))  # a folder for each fold, so fits read only theirs
+    reports = []
+    for target, step, algorithms in (("quality", models.classify, classifiers),
+                                     ("yield_kg", models.regress, regressors)):
+        def fit(train: DataFrame, unseen: DataFrame, algorithm: str) -> DataFrame:
+            return step(unseen, target, algorithm, exclude=IDS, train=train).predictions
+
+        found = errors_on_unseen(rows, target, algorithms, fit, classes=target == "quality").checkpoint()
+        [best] = found.filter("chosen").collect()
+        step(rows.drop(FOLD), target, best["algorithm"], exclude=IDS).model.save(f"{root}/{target}")
+        reports.append(found.select(F.lit(target).alias("target"), "algorithm", "n_rows", "error", "baseline_error", "chosen"))
+    return _union(reports)
+
+
 # --- clustering --------------------------------------------------------------
 
 def vessel_class_clusters(cleaned: DataFrame, algorithm=None, column: str = "vessel_class") -> DataFrame:

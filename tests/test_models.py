@@ -153,7 +153,8 @@ def test_forest_uses_categories_without_indicators(spark, cleaned):
     right = out.predictions.agg(F.avg((F.col("prediction") == F.col("quality")).cast("int"))).first()[0]
     assert right > 0.5  # 0.42 with an indicator for each vessel
     # numbers and times, and one feature for each category
-    assert out.model.stages[-1].numFeatures == 9 + 3
+    forest = out.model.stages[-3]  # two stages after it turn class numbers into values
+    assert forest.numFeatures == 9 + 3
 
 
 def test_kmeans_finds_separate_groups(spark):
