@@ -8,7 +8,8 @@ left.  The bests of all blocks are merged.
 
 Components are integers, so scores are exact.  Defined results for odd rows: vectors
 that are null or empty or hold null or non-finite components take no part; equal rows
-are candidates of their own; with fewer than k candidates all are returned.
+are candidates of their own; a shorter vector counts as zero where it has no component;
+with fewer than k candidates all are returned.
 """
 
 from __future__ import annotations
@@ -67,6 +68,8 @@ def top_inner_products(queries: DataFrame, candidates: DataFrame, k: int) -> Dat
     def search(query_ids: bytes, query_matrix: bytes, ids: bytes, matrix: bytes) -> list[tuple[int, int, int]]:
         asked, wanted = unpacked(query_ids, query_matrix)
         found, exact = unpacked(ids, matrix)
+        shared = min(wanted.shape[1], exact.shape[1])  # one side lacks the rest, so it adds nothing
+        wanted, exact = wanted[:, :shared], exact[:, :shared]
         lower, upper = Approximation(exact).bounds(wanted)
         return [(q, i, int(score)) for n, q in enumerate(asked.tolist())
                 for i, score in nearest(wanted[n], q, lower[n], upper[n], found, exact, k)]

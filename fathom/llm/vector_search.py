@@ -10,7 +10,8 @@ Before all that, vectors get one more component that makes all lengths equal (0
 queries), so that the nearest one has the largest inner product.  Centroids are fitted on at most ``SAMPLE`` vectors;
 every vector is in a list.  Defined results for odd rows: vectors that are null, zero
 or empty or hold null or non-finite components take no part; equal rows are candidates
-of their own; with fewer than k candidates in the probed lists all of them are returned.
+of their own; a shorter vector counts as zero where it has no component; with fewer than
+k candidates in the probed lists all of them are returned.
 """
 
 from __future__ import annotations
@@ -23,7 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fathom.llm.tables import stored
-from fathom.llm.vectors import BLOCK, QUERIES, best, compared, packed, unpacked, usable
+from fathom.llm.vectors import BLOCK, QUERIES, best, compared, packed, resized, unpacked, usable
 from fathom.session import read_table
 
 SAMPLE = 20_000
@@ -104,11 +105,11 @@ def nearest_vectors(queries: DataFrame, candidates: DataFrame, k: int, lists: in
     """
     squared = F.aggregate("vector", F.lit(0.0), lambda s, x: s + x * x)
     queries, candidates = (t.withColumn("squared", squared).filter("squared > 0") for t in (queries, candidates))
-    longest = candidates.agg(F.max("squared"), F.count("*")).first()
-    level = longest[0] or 0.0
+    longest = candidates.agg(F.max("squared"), F.count("*"), F.max(F.size("vector"))).first()
+    level, size = longest[0] or 0.0, longest[2] or 1
     rest = F.sqrt(F.greatest(F.lit(level) - F.col("squared"), F.lit(0.0)))
-    candidates = candidates.withColumn("vector", F.concat("vector", F.array(rest)))
-    queries = queries.withColumn("vector", F.concat("vector", F.array(F.lit(0.0))))
+    candidates = candidates.withColumn("vector", F.concat(resized(F.col("vector"), size), F.array(rest)))
+    queries = queries.withColumn("vector", F.concat(resized(F.col("vector"), size), F.array(F.lit(0.0))))
     centroids = fit_centroids(candidates, lists)
 
     def search(query_ids: bytes, query_matrix: bytes, ids: bytes, matrix: bytes) -> list[tuple[int, int, float]]:

@@ -6,7 +6,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
@@ -23,6 +23,20 @@ def usable(vectors: DataFrame, id_col: str, vector_col: str) -> DataFrame:
             .filter(F.col("id").isNotNull() & F.col("vector").isNotNull() & (F.size("vector") > 0) & finite))
 
 
+def resized(vector: Column, size: int) -> Column:
+    """The vector with ``size`` components: zeros stand for those that it lacks."""
+    filled = F.slice(F.concat(vector, F.array_repeat(F.lit(0.0), size)), 1, size)
+    return F.when(F.size(vector) == size, vector).otherwise(filled)
+
+
+def stacked(vectors: pd.Series) -> np.ndarray:
+    """Vectors as rows of one matrix, shorter ones followed by zeros."""
+    sizes = vectors.map(len)
+    if sizes.nunique() > 1:
+        vectors = vectors.map(lambda v: np.pad(v, (0, sizes.max() - len(v))))
+    return np.stack(vectors)
+
+
 def packed(vectors: DataFrame, size: int, keys: str = "") -> DataFrame:
     """Blocks of at most ``size`` vectors: (keys, ids, matrix).
 
@@ -32,7 +46,7 @@ def packed(vectors: DataFrame, size: int, keys: str = "") -> DataFrame:
 
     def block(key: tuple, rows: pd.DataFrame) -> dict:
         return dict(zip(names, key)) | {"ids": rows["id"].to_numpy("<i8").tobytes(),
-                                        "matrix": np.stack(rows["vector"]).astype("<f8").tobytes()}
+                                        "matrix": stacked(rows["vector"]).astype("<f8").tobytes()}
 
     def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         waiting: dict[tuple, list[pd.DataFrame]] = {}

@@ -77,3 +77,23 @@ def test_approximate_search_finds_long_vectors(spark):
     near = {(q, i) for (q, _), (i, _) in brute_force(found, 20, 10).items()}
     hits = near & {(r["query_id"], r["vec_id"]) for r in got}
     assert len(hits) >= 0.9 * len(near)
+
+
+def test_shorter_vectors_count_as_zero_where_they_end(spark):
+    rng = np.random.default_rng(8)
+    found = np.floor(rng.normal(size=(400, 12)) * 50)
+    sizes = rng.choice([12, 12, 12, 7, 1], 400)
+    sizes[0] = 7  # also a query
+    found[np.arange(12) >= sizes[:, None]] = 0
+    found[:, 0] += 200 * (found[:, 0] == 0)  # no vector of zeros only
+    df = spark.createDataFrame([(i, v[:n].tolist()) for i, (v, n) in enumerate(zip(found, sizes))],
+                               "vec_id long, embedding array<double>")
+    whole = vectors.usable(df, "vec_id", "embedding")
+    asked = whole.filter("id % 20 = 0")
+    expected = brute_force(found, 20, 5)
+    for got in (exact_search.top_inner_products(asked, whole, 5),
+                vector_search.nearest_vectors(asked, whole, 5, lists=2, probes=2)):
+        rows = got.collect()
+        assert len(rows) == len(expected)
+        same = sum(expected[r["query_id"], r["rank"]] == (r["vec_id"], r["score"]) for r in rows)
+        assert same == len(expected) if got.schema["score"].dataType.typeName() == "long" else same > 0.9 * len(expected)
