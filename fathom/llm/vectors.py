@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
-# Vectors in a block: a pair of blocks is a row, and some hundred rows are sent to Python at once.
+# Vectors in a block: a pair of blocks is a row.
 BLOCK = 2048
 QUERIES = 128
 
@@ -71,9 +71,19 @@ def unpacked(ids: bytes, matrix: bytes) -> tuple[np.ndarray, np.ndarray]:
 
 
 def compared(pairs: DataFrame, search: Callable[..., list[tuple]], score_type: str) -> DataFrame:
-    """(query_id, vec_id, score) that ``search`` finds in pairs of query and candidate blocks."""
-    found = F.udf(search, f"array<struct<query_id: long, vec_id: long, score: {score_type}>>", useArrow=False)
-    return pairs.select(F.inline(found("query_ids", "query_matrix", "ids", "matrix")))
+    """(query_id, vec_id, score) that ``search`` finds in pairs of query and candidate blocks.
+
+    Pairs go to Python by their bytes, a few at a time: a full block is a megabyte.
+    """
+    pairs.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(4 << 20))
+
+    def searched(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for pair in batch.itertuples(index=False):
+                yield pd.DataFrame(search(*pair), columns=["query_id", "vec_id", "score"])
+
+    return pairs.select("query_ids", "query_matrix", "ids", "matrix").mapInPandas(
+        searched, f"query_id long, vec_id long, score {score_type}")
 
 
 def best(found: DataFrame, k: int) -> DataFrame:

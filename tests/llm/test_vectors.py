@@ -97,3 +97,15 @@ def test_shorter_vectors_count_as_zero_where_they_end(spark):
         assert len(rows) == len(expected)
         same = sum(expected[r["query_id"], r["rank"]] == (r["vec_id"], r["score"]) for r in rows)
         assert same == len(expected) if got.schema["score"].dataType.typeName() == "long" else same > 0.9 * len(expected)
+
+
+def test_pairs_of_blocks_are_compared_a_few_at_a_time(spark):
+    def memory(query_ids, query_matrix, ids, matrix):
+        with open("/proc/self/statm") as f:
+            return [(0, 0, int(f.read().split()[1]) * 4096 >> 20)]  # MB held while this pair is compared
+
+    pairs = spark.range(0, 100, 1, 1).selectExpr(
+        "cast('' as binary) query_ids", "cast('' as binary) query_matrix", "cast('' as binary) ids",
+        "cast(repeat(cast(id % 10 as string), 8000000) as binary) matrix")
+    found = vectors.compared(pairs, memory, "long").collect()
+    assert len(found) == 100 and max(r["score"] for r in found) < 600  # all pairs together have 800 MB
