@@ -5,9 +5,12 @@ from __future__ import annotations
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
 from fathom.operators import charts, models
+from fathom.operators.fourier import RandomFourierFeatures, fourier_weights
 from fathom.operators.grouped_kmeans import fit_kmeans, nearest_centre
 from fathom.plans import measurements
 
@@ -236,3 +239,22 @@ def test_unknown_algorithm_and_missing_target(spark, small_dir):
         models.regress(cleaned, "no_such_column")
     res = models.regress(cleaned, "Yield_KG", False, exclude=["sample_id", "dataset"])
     assert res.algorithm == "linear regression"
+
+
+def test_random_features_of_very_wide_sparse_vectors(spark):
+    width = 200_000  # 1.6 MB for each row if zeros were written out
+    w, b = fourier_weights(width, 2, 1 / width, 42)
+    rows = [(n, Vectors.sparse(width, [n, width - 1], [1.0, 2.0e3])) for n in range(50)]
+    df = spark.createDataFrame(rows, ["n", "features"])
+    made = RandomFourierFeatures(inputCol="features", outputCol="z", numFeatures=2, inputSize=width).transform(df)
+    for r in made.select("n", "z").collect():
+        np.testing.assert_allclose(r["z"].toArray(), np.cos(w[r["n"]] + 2.0e3 * w[-1] + b), atol=1e-9)
+
+
+def test_random_features_are_made_from_few_rows_at_once(spark):
+    spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    df = spark.range(0, 3000, 1, 1).select(array_to_vector(F.array(F.col("id").cast("double"))).alias("features"))
+    made = RandomFourierFeatures(inputCol="features", outputCol="z", numFeatures=4, inputSize=1).transform(df)
+    sizes = made.select(F.lit(1).alias("n")).mapInPandas(
+        lambda batches: (pd.DataFrame({"n": [len(batch)]}) for batch in batches), "n int").collect()
+    assert sum(r["n"] for r in sizes) == 3000 and max(r["n"] for r in sizes) <= 1000
