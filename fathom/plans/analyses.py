@@ -187,10 +187,12 @@ def orphan_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Uploads no valid request loads, and loading requests with no uploaded file."""
     steps = steps_of(valid_requests(playbooks(spark, data_dir)))
     loading = steps.filter(F.col("title") == "data-load").select("database_id", "analysis_id").distinct()
-    raw = raw_lines(spark, data_dir)
-    lines = up.current_lines(raw)
-    objects = lines.groupBy("object_key").agg(F.count_distinct("line_no").alias("n_lines")).select(
-        "object_key", "n_lines",
+    # copies of a line share its number, so uploads are counted without removing them first
+    uploads = raw_lines(spark, data_dir).groupBy("object_key", "upload_id").agg(
+        F.min("received_at").alias("uploaded_at"), F.count_distinct("line_no").alias("n_lines"))
+    current = uploads.groupBy("object_key").agg(F.max(F.struct("uploaded_at", "upload_id", "n_lines")).alias("_current"))
+    objects = current.select(
+        "object_key", "_current.n_lines",
         F.regexp_extract("object_key", r"^([^/]+)/", 1).alias("database_id"),
         F.regexp_extract("object_key", r"^[^/]+/analysis-([^/]+)/raw/", 1).alias("analysis_id"))
     orphans = objects.join(loading, on=["database_id", "analysis_id"], how="left_anti").select(

@@ -108,3 +108,17 @@ def test_top_values_rank_ties_by_code_point(spark):
     df = spark.createDataFrame([("d", v) for v in ["b", "B", "b", "é", "a", None]] + [("e", "z")], "dataset string, site string")
     assert rows(top_values(df, ["site"], "dataset", limit=3)) == [
         ("d", "site", 1, "b", 2), ("d", "site", 2, "B", 1), ("d", "site", 3, "a", 1), ("e", "site", 1, "z", 1)]
+
+
+def test_lines_of_uploads_are_counted_without_sorting_them(spark):
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    key = "db/analysis-1/raw/x"
+    lines = [(1, 5, key, 1, "ann 1 2", DAY[0]), (2, 5, key, 2, "old 1 2", DAY[0]),  # replaced
+             (3, 4, key, 1, "ann 1 2", DAY[1]), (4, 4, key, 2, "ann 1 2", DAY[1]), (4, 4, key, 2, "ann 1 2", DAY[1]),
+             (5, 4, key, 3, "broken", DAY[2]), (6, 6, "db/analysis-2/raw/y", 1, "broken", DAY[0])]
+    spark.createDataFrame(lines, LINES).write.parquet(f"{root}/raw_lines.parquet")
+    spark.createDataFrame([], REQUESTS).write.parquet(f"{root}/playbooks.parquet")
+    orphans = analyses.orphan_uploads(spark, root)
+    assert sorted((r.object_key, r.n_lines) for r in orphans.collect()) == [(key, 3), ("db/analysis-2/raw/y", 1)]
+    plan = orphans._jdf.queryExecution().optimizedPlan().toString()
+    assert "first(" not in plan and "LeftSemi" not in plan  # which sort all lines
