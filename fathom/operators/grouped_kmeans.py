@@ -7,6 +7,9 @@ A pass joins each block with its dataset's centres, adds up how far the rows of
 cluster lie from their centre, and sums that over the blocks.  A dataset with a third of
 all rows is just many blocks, and no task ever holds more than a few of them.
 
+A dataset of few rows needs no passes of its own: the task that draws its first centres has all
+of its rows, and fits it.  There may be very many such datasets.
+
 Each pass writes its centres, a small table, to the shared output folder, so a
 lost executor costs at most one pass.
 """
@@ -17,7 +20,6 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -37,42 +39,81 @@ def _pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             yield pd.DataFrame({_G: [group], "points": [points.tobytes()]})
 
 
-def _first_centres(points: np.ndarray, k: int, rng: np.random.Generator) -> np.ndarray:
-    """k-means++: far rows are likelier to become a centre; fewer than k if the rows don't differ enough."""
-    chosen = [points[rng.integers(len(points))]]
-    gap = ((points - chosen[0]) ** 2).sum(axis=1)
-    while len(chosen) < k and gap.max() > 0:
-        tried = points[rng.choice(len(points), size=4, p=gap / gap.sum())]
-        gaps = np.minimum(gap, ((points[None] - tried[:, None]) ** 2).sum(axis=2))
-        best = gaps.sum(axis=1).argmin()
-        chosen.append(tried[best])
-        gap = gaps[best]
-    return np.array(chosen)
-
-
-def _settled(points: np.ndarray, centres: np.ndarray) -> tuple[float, np.ndarray]:
-    """Move centres to the means of their rows until they rest; the cost comes first."""
-    cost = np.inf
-    while True:
-        far = ((points[:, None] - centres) ** 2).sum(axis=2)
-        if far.min(axis=1).sum() >= cost * (1 - 1e-3):  # also when both are 0
-            return cost, centres
-        cost, nearest = far.min(axis=1).sum(), far.argmin(axis=1)
-        centres = np.array([points[nearest == c].mean(axis=0) if (nearest == c).any() else centre
-                            for c, centre in enumerate(centres)])
+def _squared_distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """From each point to each centre, for one or many sets of centres."""
+    far = np.zeros((*centres.shape[:-2], len(points), centres.shape[-2]))
+    for i in range(points.shape[1]):
+        far += (points[:, i, None] - centres[..., None, :, i]) ** 2
+    return far
+
+
+def _means(points: np.ndarray, nearest: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Rows of each centre and their means, for many sets of centres; a centre without rows stays."""
+    sets, k, width = centres.shape
+    place = (nearest + k * np.arange(sets)[:, None]).ravel()
+    counts = np.bincount(place, minlength=sets * k)
+    sums = np.column_stack([np.bincount(place, np.tile(points[:, i], sets), sets * k) for i in range(width)])
+    means = np.where(counts[:, None] > 0, sums / np.maximum(counts, 1)[:, None], centres.reshape(-1, width))
+    return counts.reshape(sets, k), means.reshape(centres.shape)
+
+
+def _first_centres(points: np.ndarray, k: int, starts: int, rng: np.random.Generator) -> np.ndarray:
+    """k-means++ for each start: far rows are likelier to become a centre; fewer than k if the rows don't differ enough."""
+    k, each = min(k, len(np.unique(points, axis=0))), np.arange(starts)
+    chosen, draws = np.empty((starts, k), dtype=int), np.empty((starts, k - 1, 4))
+    for start in each:
+        chosen[start, 0], draws[start] = rng.integers(len(points)), rng.random((k - 1, 4))
+    apart = _squared_distances(points, points)
+    gap = apart[chosen[:, 0]]
+    for i in range(1, k):
+        share = gap.cumsum(axis=1)
+        tried = (share[:, None] <= draws[:, i - 1, :, None] * share[:, None, -1:]).sum(axis=2).clip(max=len(points) - 1)
+        gaps = np.minimum(gap[:, None], apart[tried])
+        best = gaps.sum(axis=2).argmin(axis=1)
+        chosen[:, i], gap = tried[each, best], gaps[each, best]
+    return points[chosen]
 
 
 def _best_start(points: np.ndarray, k: int, rng: np.random.Generator) -> np.ndarray:
-    starts = [_settled(points, _first_centres(points, k, rng)) for _ in range(STARTS if k > 1 else 1)]
-    return min(starts, key=lambda start: start[0])[1]
-
-
-def _seed(rows: pd.DataFrame) -> pd.DataFrame:
-    points = np.array(rows["point"].tolist(), dtype=float)
-    rng = np.random.default_rng(SEED)
-    found = {int(k): _best_start(points, int(k), rng) for k in rows["ks"].iloc[0]}
-    return pd.DataFrame({_G: [rows[_G].iloc[0]], "ks": [[k for k, c in found.items() for _ in c]],
-                         "centres": [np.concatenate(list(found.values())).ravel()]})
+    """Move the centres of all starts to the means of their rows until they rest, and take those of the lowest cost."""
+    centres = _first_centres(points, k, STARTS if k > 1 else 1, rng)
+    cost, rests = np.full(len(centres), np.inf), np.zeros(len(centres), dtype=bool)
+    while True:
+        far = _squared_distances(points, centres)
+        found = far.min(axis=2).sum(axis=1)
+        rests |= found >= cost * (1 - 1e-3)  # also when both are 0
+        if rests.all():
+            return centres[cost.argmin()]
+        cost = np.where(rests, cost, found)
+        centres = np.where(rests[:, None, None], centres, _means(points, far.argmin(axis=2), centres)[1])
+
+
+def _fitted(points: np.ndarray, centres: np.ndarray, passes: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Centres after all passes over a small dataset, with their numbers of rows and costs."""
+    for _ in range(passes):
+        before, nearest = centres, _squared_distances(points, centres).argmin(axis=1)
+        counts, centres = (found[0] for found in _means(points, nearest[None], centres[None]))
+        if np.array_equal(before, centres):
+            break
+    return centres, counts, np.bincount(nearest, ((points - centres[nearest]) ** 2).sum(axis=1), len(centres))
+
+
+def _start(width: int, passes: int):
+    """First centres of each dataset, or its whole fit where all of its rows are at hand."""
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            rows = []
+            for group, ks, size, drawn in zip(batch[_G], batch["ks"], batch["size"], batch["points"]):
+                points, rng = np.asarray(drawn, dtype=float).reshape(-1, width)[:SEED_ROWS], np.random.default_rng(SEED)
+                starts = [_best_start(points, int(k), rng) for k in ks]
+                of_model = np.repeat(ks, [len(centres) for centres in starts])
+                if size > SEED_ROWS:
+                    rows.append((group, of_model, np.concatenate(starts).ravel(), None, None))
+                    continue
+                centres, counts, costs = zip(*(_fitted(points, centres, passes) for centres in starts))
+                rows.append((group, of_model, np.concatenate(centres).ravel(), np.concatenate(counts), np.concatenate(costs)))
+            yield pd.DataFrame(rows, columns=[_G, "ks", "centres", "n", "cost"])
+    return run
 
 
 def _distances_from_centres(width: int):
@@ -111,53 +152,65 @@ def fit_kmeans(df: DataFrame, features: list[str], models: DataFrame, group_col:
     rows = df.select(group.alias(_G), *[F.col(c).cast("double").alias(f"x{i}") for i, c in enumerate(features)])
     rows = rows.filter(F.col(_G).isNotNull())
     wanted = models.groupBy(group.alias(_G)).agg(F.sort_array(F.collect_set(F.col("k").cast("int"))).alias("ks"))
-    if group_col is not None:
-        # rows of a dataset side by side; partitions too large for a task are split, small ones are joined
-        rows = rows.hint("rebalance", _G).sortWithinPartitions(_G)
-    blocks = rows.mapInPandas(_pack, f"{_G} string, points binary").persist(StorageLevel.DISK_ONLY)
+    wanted = wanted.join(rows.groupBy(_G).agg(F.count("*").alias("size")), _G)
 
+    # a few more rows than needed are drawn, of which the first ones are taken
     drawn = df.select(group.alias(_G), F.array(*[F.col(c).cast("double") for c in features]).alias("point"),
-                      F.rand(SEED).alias("_draw"))
-    drawn = drawn.withColumn("_rank", F.row_number().over(Window.partitionBy(_G).orderBy("_draw")))
-    state = drawn.filter(F.col("_rank") <= SEED_ROWS).join(wanted, _G).groupBy(_G).applyInPandas(
-        lambda pdf: _seed(pdf[[_G, "point", "ks"]]), _CENTRES)
+                      F.rand(SEED).alias("_draw")).join(wanted, _G)
+    drawn = drawn.filter(F.col("_draw") * F.col("size") <= SEED_ROWS + 8 * SEED_ROWS ** 0.5)
+    in_order = F.sort_array(F.collect_list(F.struct("_draw", "point")))
+    state = (drawn.groupBy(_G).agg(F.first("ks").alias("ks"), F.first("size").alias("size"), F.flatten(in_order["point"]).alias("points"))
+             .repartition(4 * spark.sparkContext.defaultParallelism)  # few bytes make much work here
+             .mapInPandas(_start(width, passes), f"{_CENTRES}, n array<bigint>, cost array<double>"))
     folder = new_run_dir(spark, "kmeans")
-    state.write.parquet(f"{folder}/centres-0")
-
-    mean_offset = F.array(*[F.when(F.col("n") > 0, F.col(f"s{i}") / F.col("n")).otherwise(0.0) for i in range(width)])
-    try:
-        for done in range(1, passes + 1):
-            before = spark.read.schema(_CENTRES).parquet(f"{folder}/centres-{done - 1}")
-            sums = blocks.join(before, _G).mapInPandas(
-                _distances_from_centres(width),
-                f"{_G} string, centre int, n double, cost double, " + ", ".join(f"s{i} double" for i in range(width)))
-            moves = sums.groupBy(_G, "centre").agg(*[F.sum(c).alias(c) for c in sums.columns[2:]]).select(
-                _G, "centre", "n", "cost", mean_offset.alias("move")).withColumn(
-                "length", F.aggregate("move", F.lit(0.0), lambda total, x: total + x * x))
-            # distances were taken from the old centre; those from the mean are smaller by the centre's own move
-            found = F.struct("centre", "move", F.col("n").cast("bigint").alias("n"),
-                             F.greatest(F.col("cost") - F.col("n") * F.col("length"), F.lit(0.0)).alias("cost"))
-            after = moves.groupBy(_G).agg(F.sort_array(F.collect_list(found)).alias("_f"),
-                                          F.sqrt(F.max("length")).alias("moved"))
-            after.join(before, _G).select(
-                _G, "ks", F.zip_with("centres", F.flatten("_f.move"), lambda c, m: c + m).alias("centres"),
-                F.col("_f.n").alias("n"), F.col("_f.cost").alias("cost"), "moved",
-            ).write.parquet(f"{folder}/centres-{done}")
-            last = spark.read.parquet(f"{folder}/centres-{done}")
-            if (last.agg(F.max("moved")).first()[0] or 0.0) <= tolerance:
-                break
-    finally:
-        blocks.unpersist()
+    state.write.parquet(f"{folder}/starts")
+    starts = spark.read.schema(state.schema).parquet(f"{folder}/starts")
+    fitted = starts.filter("n is not null")
+    starts.filter("n is null").select(_G, "ks", "centres").write.parquet(f"{folder}/centres-0")
+    large = spark.read.schema(_CENTRES).parquet(f"{folder}/centres-0")
+    if not large.isEmpty():
+        fitted = fitted.unionByName(_passes(rows.join(large.select(_G), _G, "left_semi"), width, folder, passes, tolerance))
 
     points = F.transform(F.sequence(F.lit(0), F.size("ks") - 1),
                          lambda i: F.slice("centres", i * width + 1, F.lit(width)))
-    each = last.select(_G, F.posexplode(F.arrays_zip("ks", points.alias("point"), "n", "cost"))).select(
+    each = fitted.select(_G, F.posexplode(F.arrays_zip("ks", points.alias("point"), "n", "cost"))).select(
         _G, "pos", F.col("col.ks").alias("k"), "col.point", "col.n", "col.cost")
     ordered = F.sort_array(F.collect_list(F.struct("pos", "point", "n")))
-    fitted = each.groupBy(_G, "k").agg(ordered.alias("_c"), F.sum("n").alias("n_rows"), F.sum("cost").alias("cost"))
+    found = each.groupBy(_G, "k").agg(ordered.alias("_c"), F.sum("n").alias("n_rows"), F.sum("cost").alias("cost"))
     name = [] if group_col is None else [F.col(_G).alias(group_col)]
-    return fitted.select(*name, "k", F.col("_c.point").alias("centres"), F.col("_c.n").alias("sizes"),
-                         "n_rows", "cost")
+    return found.select(*name, "k", F.col("_c.point").alias("centres"), F.col("_c.n").alias("sizes"),
+                        "n_rows", "cost")
+
+
+def _passes(rows: DataFrame, width: int, folder: str, passes: int, tolerance: float) -> DataFrame:
+    """Move the centres stored at ``<folder>/centres-0`` by passes over all rows of their datasets."""
+    spark = rows.sparkSession
+    # rows of a dataset side by side; partitions too large for a task are split, small ones are joined
+    packed = rows.hint("rebalance", _G).sortWithinPartitions(_G).mapInPandas(_pack, f"{_G} string, points binary")
+    packed.write.parquet(f"{folder}/blocks")
+    blocks = spark.read.parquet(f"{folder}/blocks")
+    mean_offset = F.array(*[F.when(F.col("n") > 0, F.col(f"s{i}") / F.col("n")).otherwise(0.0) for i in range(width)])
+    for done in range(1, passes + 1):
+        before = spark.read.schema(_CENTRES).parquet(f"{folder}/centres-{done - 1}")
+        sums = blocks.join(before, _G).mapInPandas(
+            _distances_from_centres(width),
+            f"{_G} string, centre int, n double, cost double, " + ", ".join(f"s{i} double" for i in range(width)))
+        moves = sums.groupBy(_G, "centre").agg(*[F.sum(c).alias(c) for c in sums.columns[2:]]).select(
+            _G, "centre", "n", "cost", mean_offset.alias("move")).withColumn(
+            "length", F.aggregate("move", F.lit(0.0), lambda total, x: total + x * x))
+        # distances were taken from the old centre; those from the mean are smaller by the centre's own move
+        found = F.struct("centre", "move", F.col("n").cast("bigint").alias("n"),
+                         F.greatest(F.col("cost") - F.col("n") * F.col("length"), F.lit(0.0)).alias("cost"))
+        after = moves.groupBy(_G).agg(F.sort_array(F.collect_list(found)).alias("_f"),
+                                      F.sqrt(F.max("length")).alias("moved"))
+        after.join(before, _G).select(
+            _G, "ks", F.zip_with("centres", F.flatten("_f.move"), lambda c, m: c + m).alias("centres"),
+            F.col("_f.n").alias("n"), F.col("_f.cost").alias("cost"), "moved",
+        ).write.parquet(f"{folder}/centres-{done}")
+        last = spark.read.parquet(f"{folder}/centres-{done}")
+        if (last.agg(F.max("moved")).first()[0] or 0.0) <= tolerance:
+            break
+    return last.select(_G, "ks", "centres", "n", "cost")
 
 
 def nearest_centre(features: list[str], centres: str = "centres") -> F.Column:

@@ -9,7 +9,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
-from fathom.operators import charts, models
+from fathom.operators import charts, grouped_kmeans, models
 from fathom.operators.fourier import RandomFourierFeatures, fourier_weights
 from fathom.operators.grouped_kmeans import fit_kmeans, nearest_centre
 from fathom.plans import measurements
@@ -205,6 +205,18 @@ def test_kmeans_of_many_datasets_at_once(spark):
     assert corners.groupby([corners.a > 25, corners.b > 25])["c"].nunique().tolist() == [1] * 4
 
 
+def test_small_datasets_take_no_passes_of_their_own(spark, monkeypatch):
+    monkeypatch.setattr(grouped_kmeans, "_passes", None)  # fails if it is called
+    points = np.random.default_rng(8).normal(size=(300, 2))
+    df = spark.createDataFrame(pd.DataFrame(points, columns=["a", "b"]).assign(g=[f"g{i % 20}" for i in range(300)]))
+    wanted = spark.createDataFrame([(f"g{i}", 3) for i in range(20)], "g string, k int")
+    found = {r.g: r for r in fit_kmeans(df, ["a", "b"], wanted, "g").collect()}
+    assert len(found) == 20
+    for i in range(20):
+        r = found[f"g{i}"]
+        assert sum(r.sizes) == r.n_rows == 15 and r.cost == pytest.approx(_lloyd(points[i::20], np.array(r.centres)))
+
+
 def test_kmeans_sweep_costs_no_more_than_single_fits(spark, cleaned, data_dir):
     sweep = {r.k: r for r in measurements.kmeans_sweep(spark, data_dir, ks=range(2, 7)).collect()}
     for k in (2, 6):
