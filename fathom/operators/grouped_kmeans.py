@@ -169,7 +169,10 @@ def fit_kmeans(df: DataFrame, features: list[str], models: DataFrame, group_col:
     starts.filter("n is null").select(_G, "ks", "centres").write.parquet(f"{folder}/centres-0")
     large = spark.read.schema(_CENTRES).parquet(f"{folder}/centres-0")
     if not large.isEmpty():
-        fitted = fitted.unionByName(_passes(rows.join(large.select(_G), _G, "left_semi"), width, folder, passes, tolerance))
+        if group_col is not None:
+            # rows of a dataset side by side; partitions too large for a task are split, small ones are joined
+            rows = rows.join(large.select(_G), _G, "left_semi").hint("rebalance", _G).sortWithinPartitions(_G)
+        fitted = fitted.unionByName(_passes(rows, width, folder, passes, tolerance))
 
     points = F.transform(F.sequence(F.lit(0), F.size("ks") - 1),
                          lambda i: F.slice("centres", i * width + 1, F.lit(width)))
@@ -185,9 +188,7 @@ def fit_kmeans(df: DataFrame, features: list[str], models: DataFrame, group_col:
 def _passes(rows: DataFrame, width: int, folder: str, passes: int, tolerance: float) -> DataFrame:
     """Move the centres stored at ``<folder>/centres-0`` by passes over all rows of their datasets."""
     spark = rows.sparkSession
-    # rows of a dataset side by side; partitions too large for a task are split, small ones are joined
-    packed = rows.hint("rebalance", _G).sortWithinPartitions(_G).mapInPandas(_pack, f"{_G} string, points binary")
-    packed.write.parquet(f"{folder}/blocks")
+    rows.mapInPandas(_pack, f"{_G} string, points binary").write.parquet(f"{folder}/blocks")
     blocks = spark.read.parquet(f"{folder}/blocks")
     mean_offset = F.array(*[F.when(F.col("n") > 0, F.col(f"s{i}") / F.col("n")).otherwise(0.0) for i in range(width)])
     for done in range(1, passes + 1):
