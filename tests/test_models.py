@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import tempfile
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -270,3 +272,19 @@ def test_random_features_are_made_from_few_rows_at_once(spark):
     sizes = made.select(F.lit(1).alias("n")).mapInPandas(
         lambda batches: (pd.DataFrame({"n": [len(batch)]}) for batch in batches), "n int").collect()
     assert sum(r["n"] for r in sizes) == 3000 and max(r["n"] for r in sizes) <= 1000
+
+
+def test_model_inputs_do_not_widen_with_vessels(spark, small_dir):
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    one = measurements.cleaned_samples(spark, small_dir).limit(1).drop("vessel", "sample_id")
+    vessels = spark.range(300).select(F.col("id").alias("sample_id"), F.format_string("v%03d", "id").alias("vessel"))
+    rows = vessels.crossJoin(one).select(*spark.read.parquet(f"{small_dir}/samples.parquet").columns)
+    rows.write.parquet(f"{folder}/samples.parquet")
+    found = measurements.features_of_samples(spark, folder).orderBy("sample_id").collect()
+    numbers = len(one.columns) - 4  # but for dataset, quality and two categories
+    places = numbers + 301 + 2 + 2  # each category has a place for unseen levels too
+    assert len(found) == 300 and {row.n_features for row in found} == {places}
+    for number, row in enumerate(found):
+        given = dict(zip(row.places, row.features))
+        assert len(row.places) == len(row.features) <= numbers + 3
+        assert [given.get(numbers + v, 0.0) for v in range(300)] == [float(v == number) for v in range(300)]
