@@ -1,20 +1,18 @@
 """Column profiles and histograms: the data side of the load and cleaning charts.
 
-A profile is one wide aggregation over the table (Spark plans all the
-distinct counts together), turned into one row per column with ``stack``.
+An exact profile follows from the number of rows of each distinct value; an approximate
+one is a single wide aggregation, turned into one row per column with ``stack``.
 Numeric ranges and means use finite values only; timestamps are profiled as
 epoch seconds; text columns get null ranges.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from ..functions.values import as_number, is_finite, kind_of
-
-PROFILE_COLUMNS = ["column_name", "n_values", "n_null", "n_distinct",
-                   "min_value", "max_value", "mean"]
+from ..functions.values import FLOAT_TYPES, as_number, is_finite, kind_of
 
 
 def _ranged(df: DataFrame, name: str) -> bool:
@@ -31,27 +29,50 @@ def _stack(df: DataFrame, columns: list[str], fields: list[str]) -> DataFrame:
     return df.select(expr)
 
 
+def _as_text(df: DataFrame, name: str) -> Column:
+    """Text that two values of a column share exactly if they are equal."""
+    dtype, col = df.schema[name].dataType, F.col(name)
+    if isinstance(dtype, FLOAT_TYPES):
+        return (col + F.lit(0.0).cast(dtype)).cast("string")  # turns -0.0 into 0.0, as both are one value
+    if isinstance(dtype, T.TimestampType):
+        return F.unix_micros(col).cast("string")  # local times repeat when clocks go back
+    return F.to_json(col) if isinstance(dtype, (T.ArrayType, T.StructType)) else col.cast("string")
+
+
+def value_counts(df: DataFrame) -> DataFrame:
+    """(column_name, value, n, num): the rows of each distinct value, and its number if that is finite.
+
+    Each cell is a narrow row of its own.  Distinct counts of all columns in one aggregation would
+    instead carry the whole table's columns and sums along with every value.
+    """
+    cells = []
+    for place, name in enumerate(df.columns):
+        num = as_number(df, name)
+        cells.append(F.struct(F.lit(place).alias("place"), _as_text(df, name).alias("value"),
+                              F.when(is_finite(num), num).alias("num")))
+    counts = (df.select(F.explode(F.array(*cells)).alias("c")).select("c.*")
+              .groupBy("place", "value").agg(F.count("*").alias("n"), F.max("num").alias("num")))
+    names = F.array(*[F.lit(name) for name in df.columns])
+    return counts.select(names[F.col("place")].alias("column_name"), "value", "n", "num")
+
+
+def profile_of_counts(counts: DataFrame, columns: list[str]) -> DataFrame:
+    """The profile that follows from the :func:`value_counts` of a table with these columns."""
+    has = F.col("value").isNotNull()
+    found = counts.groupBy("column_name").agg(
+        F.sum(F.when(has, F.col("n"))).alias("n_values"), F.sum(F.when(~has, F.col("n"))).alias("n_null"),
+        F.count_if(has).alias("n_distinct"), F.min("num").alias("min_value"), F.max("num").alias("max_value"),
+        (F.sum(F.col("num") * F.col("n")) / F.sum(F.when(F.col("num").isNotNull(), F.col("n")))).alias("mean"))
+    # a table without rows has a profile too; only one row a column is joined, never the values
+    names = counts.sparkSession.range(1).select(F.explode(F.array(*[F.lit(c) for c in columns])).alias("column_name"))
+    return names.join(found, "column_name", "left").select(
+        "column_name", *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in ("n_values", "n_null", "n_distinct")],
+        "min_value", "max_value", "mean")
+
+
 def profile(df: DataFrame) -> DataFrame:
     """Per column: n_values, n_null, exact n_distinct, and finite min, max, mean."""
-    columns = df.columns
-    aggs = []
-    for i, name in enumerate(columns):
-        col = F.col(name)
-        num = as_number(df, name)
-        fin = F.when(is_finite(num), num) if _ranged(df, name) else F.lit(None).cast("double")
-        aggs += [
-            F.count(col).alias(f"n_values__{i}"),
-            F.count_if(col.isNull()).alias(f"n_null__{i}"),
-            F.count_distinct(col).alias(f"n_distinct__{i}"),
-            F.min(fin).alias(f"min_value__{i}"),
-            F.max(fin).alias(f"max_value__{i}"),
-            F.avg(fin).alias(f"mean__{i}"),
-        ]
-    wide = df.agg(*aggs)
-    return _stack(wide, columns, PROFILE_COLUMNS[1:]).select(
-        "column_name",
-        F.col("n_values").cast("bigint"), F.col("n_null").cast("bigint"),
-        F.col("n_distinct").cast("bigint"), "min_value", "max_value", "mean")
+    return profile_of_counts(value_counts(df), df.columns)
 
 
 def approx_distinct(col, lg_k: int = 14):

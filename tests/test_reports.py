@@ -9,8 +9,8 @@ import tempfile
 import pytest
 
 from fathom.functions.playbook import parse_requests, quarantine_reason
-from fathom.operators.profile import top_values
-from fathom.plans import analyses, requests, services
+from fathom.operators.profile import profile, profile_of_counts, top_values
+from fathom.plans import analyses, requests, services, uploads
 
 DAY = [dt.datetime(2026, 1, d) for d in range(1, 29)]
 REQUESTS = "request_id long, received_at timestamp, channel string, body string"
@@ -122,3 +122,22 @@ def test_lines_of_uploads_are_counted_without_sorting_them(spark):
     assert sorted((r.object_key, r.n_lines) for r in orphans.collect()) == [(key, 3), ("db/analysis-2/raw/y", 1)]
     plan = orphans._jdf.queryExecution().optimizedPlan().toString()
     assert "first(" not in plan and "LeftSemi" not in plan  # which sort all lines
+
+
+def plan_of(df):
+    return df._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_profile_carries_no_other_columns_with_a_value(spark):
+    nan = float("nan")
+    table = spark.createDataFrame(
+        [("a", 1, 0.0, DAY[0], ["x", None]), ("a ", None, -0.0, DAY[0], ["x", "null"]),
+         ("", 3, nan, None, ["x", None]), (None, 3, nan, DAY[1], None), ("a", 3, float("inf"), DAY[1], None)],
+        "text string, whole int, number double, time timestamp, list array<string>")
+    found = profile(table)
+    first, last = (day.replace(tzinfo=dt.timezone.utc).timestamp() for day in DAY[:2])
+    assert {r[0]: tuple(r[1:]) for r in found.collect()} == {
+        "text": (4, 1, 3, None, None, None), "whole": (4, 1, 2, 1.0, 3.0, 2.5), "number": (5, 0, 3, 0.0, 0.0, 0.0),
+        "time": (4, 1, 2, first, last, (first + last) / 2), "list": (3, 2, 2, None, None, None)}
+    assert "Expand" not in plan_of(found)
+    assert profile(table.limit(0)).count() == 5
