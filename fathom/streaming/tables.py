@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from ..functions.values import FLOAT_TYPES, as_number, is_finite, kind_of
 from ..operators.cleaning import normalize
+from ..operators.profile import profile_of_counts
 from ..plans.lineage import manifest_columns, manifest_state
 from ..plans.requests import validated
 from ..session import new_run_dir
@@ -62,18 +63,10 @@ def profile_stream(spark: SparkSession, data_dir: str, root: str | None = None)
     state = cells.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n"), F.max("num").alias("num"))
     writer = state.writeStream.outputMode("update").foreachBatch(_upsert_sink(f"{root}/state"))
     run_available(writer, f"{root}/checkpoint")
-    names = spark.range(1).select(F.explode(F.array(*[F.lit(c) for c in stream.columns])).alias("column_name"))
     counts = read_batches(spark, f"{root}/state", "column_name string, value string, n bigint, num double")
     if counts is None:  # nothing has arrived yet
         counts = spark.createDataFrame([], f"column_name string, value string, n bigint, num double, {BATCH_COL} bigint")
-    rows = names.join(latest_per_key(counts, ["column_name", "value"]), on="column_name", how="left")
-    has = F.col("value").isNotNull()
-    return rows.groupBy("column_name").agg(
-        F.sum(F.when(has, F.col("n")).otherwise(0)).cast("bigint").alias("n_values"),
-        F.coalesce(F.sum(F.when(~has, F.col("n"))), F.lit(0)).cast("bigint").alias("n_null"),
-        F.count_if(has).cast("bigint").alias("n_distinct"),
-        F.min("num").alias("min_value"), F.max("num").alias("max_value"),
-        (F.sum(F.col("num") * F.col("n")) / F.sum(F.when(F.col("num").isNotNull(), F.col("n")))).alias("mean"))
+    return profile_of_counts(latest_per_key(counts, ["column_name", "value"]), stream.columns)
 
 
 def job_status_stream(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:

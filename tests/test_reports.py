@@ -141,3 +141,11 @@ def test_profile_carries_no_other_columns_with_a_value(spark):
         "time": (4, 1, 2, first, last, (first + last) / 2), "list": (3, 2, 2, None, None, None)}
     assert "Expand" not in plan_of(found)
     assert profile(table.limit(0)).count() == 5
+
+
+def test_values_are_counted_before_they_meet_column_names(spark):
+    counts = spark.createDataFrame([("a", "1", 2, 1.0), ("a", None, 3, None), ("a", "4", 1, 4.0)],
+                                   "column_name string, value string, n long, num double")
+    found = profile_of_counts(counts, ["a", "b"])
+    assert rows(found) == [("a", 3, 3, 2, 1.0, 4.0, 2.0), ("b", 0, 0, 0, None, None, None)]
+    assert plan_of(found).index("Join") < plan_of(found).index("Aggregate")
