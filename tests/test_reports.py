@@ -128,6 +128,19 @@ def plan_of(df):
     return df._jdf.queryExecution().optimizedPlan().toString()
 
 
+def test_repeated_lines_are_counted_without_sorting_texts(spark):
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    key, other = "db/analysis-a1/raw/x", "db/analysis-a1/raw/y"
+    lines = [(1, 1, key, 1, "ann 1 2", DAY[2]), (2, 1, key, 2, "bob 1 2", DAY[2]),  # replaced by upload 2
+             (3, 2, key, 1, "ann 1 2", DAY[5]), (3, 2, key, 1, "ann 1 2", DAY[5]),  # delivered twice
+             (4, 2, key, 2, "ann  1 2", DAY[5]), (5, 2, key, 3, "name age amount", DAY[5]),
+             (6, 3, other, 1, "", DAY[2])]
+    spark.createDataFrame(lines, LINES).write.parquet(f"{root}/raw_lines.parquet")
+    report = uploads.duplicate_lines(spark, root)
+    assert rows(report) == [(key, 4, 1, 2, 1), (other, 1, 0, 0, 0)]
+    assert "first(line#" not in plan_of(report)
+
+
 def test_profile_carries_no_other_columns_with_a_value(spark):
     nan = float("nan")
     table = spark.createDataFrame(
