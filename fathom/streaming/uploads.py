@@ -16,6 +16,7 @@ most the last batch, which the commits skip.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -57,7 +58,7 @@ def incremental_load(spark: SparkSession, data_dir: str, root: str | None = None
     root = root or new_run_dir(spark, "incremental_load")
 
     def load(batch: DataFrame, batch_id: int) -> None:
-        parsed = up.parsed_lines(batch).persist()
+        parsed = up.parsed_lines(batch).persist(StorageLevel.DISK_ONLY)  # in memory, a task would hold all its lines
         try:
             commit_batch(parsed.filter("reason is null").select(*_names(LOADED), "upload_id"),
                          f"{root}/loaded", batch_id)

@@ -14,6 +14,7 @@ from compare import assert_same_rows
 from fathom.plans import lineage, measurements, requests, services, uploads
 from fathom.streaming import tables as streams
 from fathom.streaming import uploads as upload_stream
+from fathom.streaming.sink import commit_batch
 
 
 def split_table(src_dir: str, name: str, parts: int) -> tuple[str, list]:
@@ -131,3 +132,16 @@ def test_late_line_gives_a_file_back_to_its_other_upload(spark, small_dir, monke
         with pytest.raises(AssertionError):
             arrive("raw_lines-3", [(5, 7, 3, "dee 33 8", 4)])
     assert upload_stream.loaded_so_far(spark, root).count() == 2
+
+
+def test_loading_keeps_no_lines_in_memory(spark, small_dir, monkeypatch):
+    status = spark.sparkContext._jsc.sc()
+    earlier, sizes = {info.id() for info in status.getRDDStorageInfo()}, []
+
+    def commit(*args):
+        done = commit_batch(*args)
+        sizes.extend((info.memSize(), info.diskSize() > 0) for info in status.getRDDStorageInfo() if info.id() not in earlier)
+        return done
+    monkeypatch.setattr(upload_stream, "commit_batch", commit)
+    upload_stream.incremental_load(spark, small_dir)
+    assert set(sizes) == {(0, True)}
